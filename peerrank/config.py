@@ -6,7 +6,7 @@ takes column names as arguments, so these are only defaults.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Small constant added to denominators of the relative features.
 EPS = 0.0001
@@ -101,8 +101,6 @@ class RankerPreset:
     seed: int = SEED
     n_bins: int = 32
     metric_k: int = NDCG_K
-    checkpoint_every: int = 25
-    extra: dict = field(default_factory=dict)
 
     def with_(self, **changes) -> "RankerPreset":
         return replace(self, **changes)

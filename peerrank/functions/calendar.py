@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerrank.functions.numeric import trimmed
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A YYYY-MM-DD date with white space allowed around it, captured once.
+DATE_TEXT = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$"
 
 
 def parse_date(col: Column | str) -> Column:
@@ -16,8 +16,8 @@ def parse_date(col: Column | str) -> Column:
     A date column is passed through.
     """
     col = F.col(col) if isinstance(col, str) else col
-    text = trimmed(col.cast("string"))
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    text = F.nullif(F.regexp_extract(col.cast("string"), DATE_TEXT, 1), F.lit(""))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def calendar_columns(date: Column) -> dict[str, Column]:

@@ -24,12 +24,23 @@ def trimmed(col: Column) -> Column:
     return F.regexp_replace(col, EDGE_SPACE, "")
 
 
+# The whole text, with white space allowed around the number, captured once.
+TRIMMED_NUMBER = r"^\s*([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+
+
+def _extract(col: Column) -> Column:
+    """The number text without surrounding white space, or '' when malformed."""
+    return F.regexp_extract(col.cast("string"), TRIMMED_NUMBER, 1)
+
+
+def _finite(value: Column) -> Column:
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def parse_number(col: Column | str) -> Column:
     """Double nearest the decimal written in ``col``, or null."""
     col = F.col(col) if isinstance(col, str) else col
-    text = trimmed(col.cast("string"))
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return _finite(F.nullif(_extract(col), F.lit("")).try_cast("double"))
 
 
 def as_double(col: Column | str) -> Column:
@@ -56,12 +67,18 @@ def is_unreadable(col: Column | str) -> Column:
 def cast_numeric(df: DataFrame, columns=("rate", "eva", "eva_perc", "ncl")) -> DataFrame:
     """Replace each text column in ``columns`` by its parsed double.
 
-    Columns that are already numeric are kept as doubles with NaN made null.
+    The regular expression runs once per value: the extraction, the cast and
+    the finiteness check are separate projections that Catalyst keeps apart
+    rather than repeating the extraction inside one expression. Columns that
+    are already numeric are kept as doubles with NaN made null.
     """
     types = dict(df.dtypes)
-    return df.withColumns({
-        c: (parse_number(c) if types[c] == "string" else clean_double(c)) for c in columns
-    })
+    text = [c for c in columns if types[c] == "string"]
+    other = [c for c in columns if types[c] != "string"]
+    df = df.withColumns({c: _extract(F.col(c)) for c in text})
+    df = df.withColumns({c: F.nullif(F.col(c), F.lit("")).try_cast("double") for c in text})
+    df = df.withColumns({c: _finite(F.col(c)) for c in text})
+    return df.withColumns({c: clean_double(c) for c in other})
 
 
 def unreadable_counts(df: DataFrame, columns=("rate", "eva", "eva_perc", "ncl")) -> DataFrame:
