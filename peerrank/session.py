@@ -73,3 +73,24 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of an existing session.
+
+    Workers import the package to run Arrow-batched tasks. On a cluster the
+    package is normally shipped with ``--py-files``; this adds a zip of the
+    installed package to the session once, for sessions started without it.
+    """
+    import shutil
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if getattr(sc, "_peerrank_shipped", False):
+        return
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="peerrank-package-")
+    archive = shutil.make_archive(os.path.join(folder, "peerrank"), "zip",
+                                  root_dir=package.parent, base_dir=package.name)
+    sc.addPyFile(archive)
+    sc._peerrank_shipped = True
