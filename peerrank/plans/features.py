@@ -211,3 +211,11 @@ def unseen_test_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Category values of the new offers the training offers never show."""
     return encoders.unseen_values(_offers(spark, folder, "new_offers"), _offers(spark, folder),
                                   config.CATEGORY_COLUMNS)
+
+
+def prepared_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """The training offers as the ranker sees them: parsed, 44 derived columns, encoded."""
+    from peerrank.plans.prepare import prepare_offers
+
+    train = _offers(spark, folder)
+    return prepare_offers(train, fit_dictionary(train))
