@@ -195,27 +195,36 @@ class TreeEnsemble:
 
 
 def _build_tree(t: pd.DataFrame, fidx: dict) -> Tree:
+    """Flat arrays of one tree.
+
+    Damaged node rows are read the way the walk rule reads them: a null
+    threshold compares false (go right), a null missing direction goes
+    right, a null leaf value adds nothing, and a child id naming no node
+    ends that tree's walk at an extra leaf worth 0.
+    """
     ids = t["node_id"].astype("int64").to_numpy()
     pos = {int(v): i for i, v in enumerate(ids)}
     if 0 not in pos:
         raise ValueError(f"tree {t['tree_id'].iloc[0]} has no root node 0")
-    n = len(ids)
+    n = len(ids) + 1
+    dead = n - 1
     feature = np.full(n, -1, dtype=np.int64)
-    threshold = np.zeros(n)
+    threshold = np.full(n, np.nan)
     missing_left = np.zeros(n, dtype=bool)
-    left = np.zeros(n, dtype=np.int64)
-    right = np.zeros(n, dtype=np.int64)
+    left = np.full(n, dead, dtype=np.int64)
+    right = np.full(n, dead, dtype=np.int64)
     value = np.zeros(n)
+
+    def child(v):
+        return dead if v is None or pd.isna(v) else pos.get(int(v), dead)
+
     for i, row in enumerate(t.itertuples(index=False)):
         if isinstance(row.feature, str):
             feature[i] = fidx[row.feature]
-            threshold[i] = float(row.threshold)
-            missing_left[i] = bool(row.missing_goes_left)
-            if int(row.left_child) not in pos or int(row.right_child) not in pos:
-                raise ValueError(f"tree {row.tree_id} node {row.node_id} points to a missing child")
-            left[i] = pos[int(row.left_child)]
-            right[i] = pos[int(row.right_child)]
-        else:
+            threshold[i] = np.nan if pd.isna(row.threshold) else float(row.threshold)
+            missing_left[i] = bool(row.missing_goes_left) if not pd.isna(row.missing_goes_left) else False
+            left[i], right[i] = child(row.left_child), child(row.right_child)
+        elif not pd.isna(row.leaf_value):
             value[i] = float(row.leaf_value)
     root = pos[0]
     if root != 0:
@@ -230,16 +239,16 @@ def _build_tree(t: pd.DataFrame, fidx: dict) -> Tree:
 
 
 def _depth(feature, left, right) -> int:
-    depth, frontier, seen = 0, [0], set()
-    while frontier:
-        nxt = []
+    """Longest root-to-leaf path; a walk longer than the node count means a cycle."""
+    depth, frontier = 0, {0}
+    while True:
+        nxt = set()
         for i in frontier:
-            if i in seen:
-                raise ValueError("tree has a cycle")
-            seen.add(i)
             if feature[i] >= 0:
-                nxt += [int(left[i]), int(right[i])]
-        if nxt:
-            depth += 1
+                nxt.update((int(left[i]), int(right[i])))
+        if not nxt:
+            return depth
+        depth += 1
+        if depth > len(feature):
+            raise ValueError("tree has a cycle")
         frontier = nxt
-    return depth

@@ -9,10 +9,11 @@ import os
 import pytest
 
 from oracle import compare
-from peerrank.plans import features, metrics, profiles, reference_sql, reference_sql_names
+from peerrank.plans import (features, metrics, profiles, reference_sql, reference_sql_names,
+                            submissions)
 
 JOBS = {}
-for module in (features, metrics, profiles):
+for module in (features, metrics, profiles, submissions):
     for name in reference_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
