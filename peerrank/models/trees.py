@@ -177,10 +177,10 @@ class TreeEnsemble:
     def save(self, spark: SparkSession, path: str) -> str:
         """Write the model under ``path``: nodes as Parquet, metadata as JSON text."""
         base = path.rstrip("/")
-        self.node_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{base}/nodes")
+        self.node_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{base}/nodes")
         meta = {"name": self.name, "features": self.features, **self.meta}
         spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string") \
-            .coalesce(1).write.mode("overwrite").text(f"{base}/metadata")
+            .coalesce(1).write.mode("errorifexists").text(f"{base}/metadata")
         return base
 
     @classmethod

@@ -56,7 +56,7 @@ class CategoryDictionary:
         return cls(coded, columns)
 
     def save(self, path: str) -> None:
-        self.table.write.mode("overwrite").parquet(path)
+        self.table.write.mode("errorifexists").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryDictionary":
