@@ -29,6 +29,9 @@ LEAST_SPREAD = (0.12, 0.06, 0.06, 0.1)
 #: Median of the chi-square distribution with four degrees of freedom.
 CHI2_MEDIAN = 3.3567
 
+#: Parts that the rows of a group are joined in.
+SPLITS = 32
+
 _DIMS = len(LEAST_SPREAD)
 _PAIRS = [(i, j) for i in range(_DIMS) for j in range(i + 1)]
 #: Odd multipliers that mix the words of a window into one number.
@@ -113,14 +116,21 @@ def _distance() -> Column:
     return sum(off[i] * off[j] * F.col("precision")[_DIMS * i + j] * (1 if i == j else 2) for i, j in _PAIRS)
 
 
+def _with_group(vectors: DataFrame, values: DataFrame) -> DataFrame:
+    """Rows with their group's values. The values are copied to SPLITS keys, so that a large group is
+    joined in many tasks, whatever join Spark chooses."""
+    return vectors.join(values.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1)))), ["key", "split"])
+
+
 def robust_distances(vectors: DataFrame) -> DataFrame:
-    """``vectors(key, x0, ...)`` with the squared distance d2 from the robust estimate of their key.
+    """``vectors(id, key, x0, ...)`` with the squared distance d2 from the robust estimate of their key.
 
     The estimate starts at the medians and quartile ranges. Each round keeps the half of a group that is
     nearest to it and takes that half's mean and covariance, which never raises the determinant. All rows
     of a group count, by aggregates that combine before the shuffle. A constant rate or a tiny group is no
     obstacle: every rate has a least spread.
     """
+    vectors = vectors.withColumn("split", F.pmod(F.xxhash64("id"), F.lit(SPLITS)).cast("int"))
     quartiles = vectors.groupBy("key").agg(
         *(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 10_000).alias(f"q{i}") for i in range(_DIMS)))
     wide = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + LEAST_SPREAD[i]**2 for i in range(_DIMS)]
@@ -128,17 +138,17 @@ def robust_distances(vectors: DataFrame) -> DataFrame:
         "key", F.array(*(F.col(f"q{i}")[1] for i in range(_DIMS))).alias("centre"),
         F.array(*(1 / wide[i] if i == j else F.lit(0.0) for i in range(_DIMS) for j in range(_DIMS))).alias("precision"))
     for _ in range(ROUNDS):
-        far = vectors.join(saved(estimate), "key").withColumn("d2", _distance())
+        far = _with_group(vectors, saved(estimate)).withColumn("d2", _distance())
         limit = far.groupBy("key").agg(F.percentile_approx("d2", CORE, 10_000).alias("limit"))
-        core = far.join(limit, "key").where("d2 <= limit")
+        core = _with_group(far, limit).where("d2 <= limit")
         estimate = _estimates(core.groupBy("key").agg(
             F.count("*").alias("n"), *(F.sum(f"x{i}").alias(f"s{i}") for i in range(_DIMS)),
             *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i, j in _PAIRS)))
-    far = vectors.join(saved(estimate), "key").withColumn("d2", _distance())
+    far = _with_group(vectors, saved(estimate)).withColumn("d2", _distance())
     # The half nearest to the centre spreads less than all: distances are scaled to the expected median.
     scale = far.groupBy("key").agg(
         F.greatest(F.lit(1.0), F.percentile_approx("d2", 0.5, 10_000) / CHI2_MEDIAN).alias("scale"))
-    return far.join(scale, "key").withColumn("d2", F.col("d2") / F.col("scale")).drop("scale", "centre", "precision")
+    return _with_group(far, scale).withColumn("d2", F.col("d2") / F.col("scale")).drop("scale", "centre", "precision", "split")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source"),

@@ -9,7 +9,14 @@ from peerrank.llm import (byte_bpe, html_text, outliers, quality, secret_scan, s
                           vector_search, warc)
 
 
+#: Bytes of texts that a Python worker gets at once, where the application sets nothing else.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. The session's Arrow batches are kept small, for tables with very long texts."""
+    if spark.sparkContext.getConf().get(BATCH_SETTING) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
