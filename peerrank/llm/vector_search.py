@@ -69,42 +69,44 @@ def evened(rows: np.ndarray, most: float) -> np.ndarray:
 
 
 def adaptive_scan(queries: np.ndarray, rows: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
-    """(query, row) pairs that survive the tests: each query's nearest ``keep`` rows and near misses.
+    """(query, row) pairs that survive the tests, each query's nearest ``keep`` rows among them.
 
-    Both matrices are rotated already. The limit of a query is the ``keep``-th distance among the rows
-    whose first block came nearest. A block is computed for all rows while most of them are still in
-    the race, and pair by pair once few are left.
+    Both matrices are rotated already. After each block of columns, the rows that are nearest so far are
+    measured in full; the farthest of them is the query's limit. A block is computed for all rows while
+    many of them are still in the race, and pair by pair once few are left.
     """
     size = rows.shape[1]
     keep = min(keep, len(rows))
     part = np.zeros((len(queries), len(rows)), np.float32)
-
-    def add(a: int, b: int) -> None:
-        q, x = queries[:, a:b], rows[:, a:b]
-        np.add(part, (q**2).sum(axis=1)[:, None] + (x**2).sum(axis=1) - 2 * q @ x.T, out=part)
-
-    add(0, min(COLUMNS, size))
-    first = np.argpartition(part, keep - 1, axis=1)[:, :keep]
-    limit = ((queries[:, None, :] - rows[first])**2).sum(axis=2).max(axis=1) * (1 + 1e-5) + 1e-9
-    read, at_q = min(COLUMNS, size), None
-    while True:
-        bound = limit if read == size else limit * read / size * (1 + DOUBT / math.sqrt(read))**2
-        if at_q is None:
-            open_rows = part <= bound[:, None]
-            if read == size or open_rows.mean() < 0.1:
-                at_q, at_x = np.nonzero(open_rows)
-                far = part[at_q, at_x]
-        else:
-            stays = far <= bound[at_q]
-            at_q, at_x, far = at_q[stays], at_x[stays], far[stays]
-        if read == size:
-            return at_q, at_x
+    limit = np.full(len(queries), np.inf, np.float32)
+    read = 0
+    while read < size:
+        after = min(size, read + COLUMNS)
+        q, x = queries[:, read:after], rows[:, read:after]
+        # Two more columns turn the products into squared distances.
+        left = np.column_stack([-2 * q, (q**2).sum(axis=1), np.ones(len(q), q.dtype)])
+        part += left @ np.column_stack([x, np.ones(len(x), x.dtype), (x**2).sum(axis=1)]).T
+        read = after
+        near = np.argpartition(part, keep - 1, axis=1)[:, :keep]
+        full = ((queries[:, None, :] - rows[near])**2).sum(axis=2).max(axis=1)
+        limit = np.minimum(limit, full * (1 + 1e-5) + 1e-6)
+        open_rows = part <= _bound(limit, read, size)[:, None]
+        if np.count_nonzero(open_rows) < 0.05 * part.size:
+            break
+    at_q, at_x = np.nonzero(open_rows)
+    far = part[at_q, at_x]
+    while read < size:
         after = min(size, read + COLUMNS)
-        if at_q is None:
-            add(read, after)
-        else:
-            far = far + ((queries[at_q, read:after] - rows[at_x, read:after])**2).sum(axis=1)
+        far = far + ((queries[at_q, read:after] - rows[at_x, read:after])**2).sum(axis=1)
         read = after
+        stays = far <= _bound(limit, read, size)[at_q]
+        at_q, at_x, far = at_q[stays], at_x[stays], far[stays]
+    return at_q, at_x
+
+
+def _bound(limit: np.ndarray, read: int, size: int) -> np.ndarray:
+    """The partial distance beyond which a row is taken to be farther than the limit in all columns."""
+    return limit if read == size else limit * (read / size * (1 + DOUBT / math.sqrt(read))**2)
 
 
 def search(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", *,
@@ -166,9 +168,9 @@ def search(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vecto
         turn = rotation(size + 1)
         turned = (evened(vectors, most) @ turn).astype(np.float32)
         found = [empty]
-        for at in range(0, len(right), 256):
-            own = np.stack(right["v"].iloc[at:at + 256])
-            own_ids = right["id"].to_numpy()[at:at + 256]
+        for at in range(0, len(right), 64):
+            own = np.stack(right["v"].iloc[at:at + 64])
+            own_ids = right["id"].to_numpy()[at:at + 64]
             q, x = adaptive_scan((np.hstack([own, np.zeros((len(own), 1))]) @ turn).astype(np.float32), turned, k + 1)
             score = (own[q] * vectors[x]).sum(axis=1)
             n = counts[x]
