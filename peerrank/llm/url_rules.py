@@ -77,8 +77,10 @@ def mine_rules(labelled: DataFrame, *, min_support: float = 0.0005, min_confiden
     baskets = saved(labelled.where("url IS NOT NULL AND bad IS NOT NULL")
                     .select(F.when(F.col("bad"), F.array_append(url_tokens(F.col("url")), F.lit(BAD)))
                             .otherwise(url_tokens(F.col("url"))).alias("items")).where("size(items) > 0"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     total = baskets.count()
+    # Rules of fewer URLs are dropped below; in a small table, mining them too would take the longest.
+    support = min(1.0, max(min_support, (min_urls - 0.5) / max(total, 1)))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = saved(model.associationRules.where(F.col("consequent")[0] == BAD)
                   .select(F.array_sort("antecedent").alias("tokens"), "confidence",
                           F.round(F.col("support") * total).cast("long").alias("urls")).where(F.col("urls") >= min_urls))
