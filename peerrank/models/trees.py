@@ -34,9 +34,6 @@ NODE_SCHEMA = T.StructType([
     T.StructField("leaf_value", T.DoubleType(), True),
 ])
 
-# Largest node table collected to the driver.
-MAX_NODES = 5_000_000
-
 
 @dataclass
 class Tree:
@@ -101,11 +98,7 @@ class TreeEnsemble:
     @classmethod
     def from_table(cls, table: DataFrame, name: str) -> "TreeEnsemble":
         """Collect one model's nodes from a node table (bounded by model size)."""
-        rows = table.where(F.col("model") == name).limit(MAX_NODES + 1)
-        pdf = rows.toPandas()
-        if len(pdf) > MAX_NODES:
-            raise ValueError(f"model {name} has more than {MAX_NODES} nodes")
-        return cls.from_nodes(pdf, name)
+        return cls.from_nodes(table.where(F.col("model") == name).toPandas(), name)
 
     def predict_arrays(self, columns: np.ndarray) -> np.ndarray:
         total = np.zeros(columns.shape[1], dtype=np.float64)

@@ -5,9 +5,8 @@ place in code-point order. It is fitted on the training rows only and kept
 with the model, so codes never depend on the rows being scored; null and
 unseen values encode as null. Values are compared exactly.
 
-Small dictionaries become a literal map inside the projection (no join, no
-shuffle). A dictionary with more than ``max_inline`` entries is applied with
-a single equi-join on a narrow unpivoted projection instead.
+A fitted dictionary is stored as a table and applied with one left join per
+column, for which Spark picks the join by the table's size.
 """
 
 from __future__ import annotations
@@ -18,15 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from peerrank.session import work_dir
+
 DICTIONARY_SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType(), False),
     T.StructField("value", T.StringType(), False),
     T.StructField("code", T.IntegerType(), False),
 ])
 
-# Largest dictionary applied as a literal map rather than a join.
-MAX_INLINE_ENTRIES = 50_000
-
 
 def _unpivot_values(df: DataFrame, columns, keep=()) -> DataFrame:
     stack = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
@@ -53,7 +51,9 @@ class CategoryDictionary:
             "code",
             (F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1)
             .cast("int"))
-        return cls(coded, columns)
+        path = work_dir(df.sparkSession, "dictionaries") + "/table"
+        coded.write.parquet(path)
+        return cls(df.sparkSession.read.schema(DICTIONARY_SCHEMA).parquet(path), columns)
 
     def save(self, path: str) -> None:
         self.table.write.mode("errorifexists").parquet(path)
@@ -64,28 +64,14 @@ class CategoryDictionary:
         cols = tuple(r[0] for r in table.select("column_name").distinct().collect())
         return cls(table, cols)
 
-    def entries(self, max_entries: int = MAX_INLINE_ENTRIES):
-        """The dictionary as {column: {value: code}}, or None when too large."""
-        rows = self.table.limit(max_entries + 1).collect()
-        if len(rows) > max_entries:
-            return None
-        out: dict[str, dict[str, int]] = {c: {} for c in self.columns}
-        for r in rows:
-            out.setdefault(r["column_name"], {})[r["value"]] = r["code"]
-        return out
-
-    def encode(self, df: DataFrame, row_key: str = "offer_id", columns=None,
-               max_inline: int = MAX_INLINE_ENTRIES) -> DataFrame:
+    def encode(self, df: DataFrame, columns=None) -> DataFrame:
         """Replace each category column by its integer code."""
-        columns = tuple(columns or self.columns)
-        entries = self.entries(max_inline)
-        if entries is not None:
-            return df.withColumns({c: lookup(F.col(c), entries.get(c, {})) for c in columns})
-        narrow = _unpivot_values(df.select(row_key, *columns), columns, keep=(row_key,))
-        coded = narrow.join(self.table, ["column_name", "value"], "left")
-        pivot = coded.groupBy(row_key).agg(*[
-            F.max(F.when(F.col("column_name") == c, F.col("code"))).alias(c) for c in columns])
-        return df.drop(*columns).join(pivot, row_key, "left").select(df.columns)
+        for c in columns or self.columns:
+            codes = self.table.where(F.col("column_name") == c).select(
+                F.col("value").alias("_value"), F.col("code").alias("_code"))
+            df = (df.join(codes, F.col(c).cast("string") == F.col("_value"), "left")
+                  .withColumn(c, F.col("_code")).drop("_value", "_code"))
+        return df
 
 
 def lookup(col: Column, mapping: dict) -> Column:
@@ -98,12 +84,9 @@ def lookup(col: Column, mapping: dict) -> Column:
     return F.try_element_at(F.create_map(*pairs), col.cast("string")).cast("int")
 
 
-def supplied_levels(levels: DataFrame, kind: str, max_entries: int = MAX_INLINE_ENTRIES):
+def supplied_levels(levels: DataFrame, kind: str):
     """{column: {level: position}} of the given kind from a level table."""
-    rows = (levels.where(F.col("kind") == kind)
-            .select("column_name", "level", "position").limit(max_entries + 1).collect())
-    if len(rows) > max_entries:
-        raise ValueError(f"more than {max_entries} supplied levels of kind {kind}")
+    rows = levels.where(F.col("kind") == kind).select("column_name", "level", "position").collect()
     out: dict[str, dict[str, int]] = {}
     for r in rows:
         out.setdefault(r["column_name"], {})[r["level"]] = r["position"]

@@ -222,8 +222,9 @@ def peer_features(rows: DataFrame, wanted=PEER_COLUMNS + PEER_TAIL_COLUMNS,
         ranks = ranked_values(rows, orders, group)
         lookups = rank_lookup(offers, ranks, orders, group, row_key)
         offers = offers.join(lookups, row_key, "left")
-    stats = group_statistics(rows, group, row_key)
-    out = offers.join(stats, group, "left")
+    out = offers
+    if not set(wanted) <= {*DENSE_RANKS, "is_first_variant"}:
+        out = offers.join(group_statistics(rows, group, row_key), group, "left")
 
     rate, limit, term, eva, ncl = (F.col(c).cast("double") for c in
                                    ("rate", "limit", "term", "eva", "ncl"))

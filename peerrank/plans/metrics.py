@@ -95,9 +95,13 @@ def ndcg_at_k_sweep(spark: SparkSession, folder: str, ks=range(1, 11)) -> DataFr
     scored = _scored_offers(_offers(spark, folder), _scores(spark, folder))
     ranked = scores.positions(scored, extra_partition=("model",))
     sweep = ndcg.ndcg_sweep(ranked, list(ks), keys=("model",)).where("has_score")
-    return sweep.groupBy("model", "k").agg(
-        F.avg("ndcg").alias("mean_ndcg"), F.count("ndcg").alias("n_requests")
-    ).select("model", F.col("k").cast("int"), "mean_ndcg", "n_requests")
+    means = sweep.groupBy("model", F.col("k").cast("int").alias("k")).agg(
+        F.avg("ndcg").alias("mean_ndcg"), F.count("ndcg").alias("n_requests"))
+    # A model that scores none of the offers has rows too, without a mean.
+    every = _scores(spark, folder).select("model").distinct().select(
+        "model", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
+    return every.join(means, ["model", "k"], "left").select(
+        "model", "k", "mean_ndcg", F.coalesce("n_requests", F.lit(0)).alias("n_requests"))
 
 
 def _baseline(offers: DataFrame, score) -> DataFrame:

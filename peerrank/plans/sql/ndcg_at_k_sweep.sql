@@ -10,4 +10,6 @@ ks AS (SELECT CAST(k AS INTEGER) AS k FROM range(1, 11) t(k)),
 r AS (SELECT model, request_id, count(*) FILTER (WHERE is_deal = 1) AS n_deals, count(score) AS n_scored FROM p GROUP BY model, request_id),
 d AS (SELECT r.model, r.request_id, ks.k, r.n_deals, coalesce((SELECT sum(1 / log2(p.pos + 1)) FROM p WHERE p.model = r.model AND p.request_id = r.request_id AND p.is_deal = 1 AND p.pos <= ks.k), 0) AS dcg
   FROM r, ks WHERE r.n_scored > 0)
-SELECT d.model, d.k, avg(dcg / ideal.idcg) AS mean_ndcg, count(ideal.idcg) AS n_requests FROM d LEFT JOIN ideal ON ideal.m = least(d.n_deals, d.k) GROUP BY d.model, d.k
+SELECT m.model, ks.k, avg(dcg / ideal.idcg) AS mean_ndcg, count(ideal.idcg) AS n_requests
+FROM (SELECT DISTINCT model FROM offer_scores) m CROSS JOIN ks LEFT JOIN d ON d.model = m.model AND d.k = ks.k LEFT JOIN ideal ON ideal.m = least(d.n_deals, d.k)
+GROUP BY m.model, ks.k

@@ -63,8 +63,7 @@ def score_and_submit(spark: SparkSession, folder: str, name: str = "ranker_v1",
                      out_dir: str | None = None) -> DataFrame:
     """Score the new offers with the saved model and write ``<name>.csv``."""
     submission = per_key_max(score_with_saved_trees(spark, folder, name))
-    write_file(submission, out_dir or work_dir(spark, "submissions"), name)
-    return submission
+    return read_submission(spark, write_file(submission, out_dir or work_dir(spark, "submissions"), name))
 
 
 def evaluate_saved_ranker(spark: SparkSession, folder: str, name: str = "ranker_v1") -> DataFrame:
@@ -103,8 +102,7 @@ def blend_and_submit(spark: SparkSession, folder: str, models=("model_a", "model
         ["request_id", "variant_no"], "left")
     blended = scores.blend(wide, [f"_s{i}" for i in range(len(models))], weights).select(
         "request_id", "variant_no", "score")
-    write_file(blended, out_dir or work_dir(spark, "submissions"), "ensemble")
-    return blended
+    return read_submission(spark, write_file(blended, out_dir or work_dir(spark, "submissions"), "ensemble"))
 
 
 def lambda_gradients(spark: SparkSession, folder: str, model: str = "model_a") -> DataFrame:

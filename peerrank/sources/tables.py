@@ -33,6 +33,28 @@ def scan_csv(spark: SparkSession, path: str, schema=None, sep: str = ",") -> Dat
     return reader.csv(path)
 
 
+def split_records(records: DataFrame, names, record: str = "record") -> tuple[DataFrame, DataFrame]:
+    """Split comma-separated records into text columns; returns (rows, malformed records).
+
+    A field is free of quotes, commas and line breaks, or stands whole in double quotes, where a doubled
+    quote means one. A record must have one field for each name; the record made of the names is the
+    header and left out. Empty fields are null. Null records are malformed.
+    """
+    pattern = "^" + ",".join([r'((?:"(?:[^"]++|"")*+")|[^",\r\n]*+)'] * len(names)) + r"\z"
+    good = F.coalesce(F.col(record).rlike(pattern), F.lit(False))
+
+    def field(k: int):
+        text = F.regexp_extract(record, pattern, k)
+        inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(text.startswith('"'), inner).otherwise(text), F.lit(""))
+
+    rows = records.where(good).withColumns({n: field(k + 1) for k, n in enumerate(names)})
+    header = F.lit(True)
+    for n in names:
+        header = header & F.col(n).eqNullSafe(n)
+    return rows.where(~header).drop(record), records.where(~good)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` from ``folder`` in the given format."""
     base = folder.rstrip("/")
