@@ -7,7 +7,7 @@ offer id; group statistics count every input row, repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from peerrank import config
@@ -50,15 +50,14 @@ def load_offers(spark: SparkSession, folder: str) -> DataFrame:
     return load_tables(spark, folder).summary()
 
 
-def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    """The four numeric texts as doubles, per offer; unreadable counts are observed.
+def cast_numeric(spark: SparkSession, folder: str, unreadable: Observation | None = None) -> DataFrame:
+    """The four numeric texts as doubles, per offer.
 
-    The counts of non-empty unreadable texts per column are attached as an
-    observation named ``unreadable_numeric_text``, filled when the result is
-    computed.
+    ``unreadable.get`` tells how many non-empty texts of each column could
+    not be read, once the result is computed.
     """
     raw = _offers(spark, folder)
-    observed = raw.observe("unreadable_numeric_text", *unreadable_metrics())
+    observed = raw.observe(unreadable or Observation(), *unreadable_metrics())
     return (cast_numeric_columns(observed, config.NUMERIC_TEXT_COLUMNS)
             .dropDuplicates([KEY]).select(KEY, *config.NUMERIC_TEXT_COLUMNS))
 

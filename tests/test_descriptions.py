@@ -3,7 +3,11 @@
 import csv
 import io
 
+from pyspark.sql import Observation
+
+from peerrank.functions.numeric import unreadable_counts
 from peerrank.plans.descriptions import FIELDS, check_column_descriptions, scan_csv
+from peerrank.plans.features import cast_numeric
 from peerrank.sources.tables import split_records
 
 # Records made up for the test.
@@ -35,3 +39,11 @@ def test_every_column_is_checked_once(spark, data_root):
     for name in ("loan_offers", "app_features"):
         columns = spark.read.parquet(f"{folder}/{name}.parquet").columns
         assert set(columns) == set(got[(got.table_name == name) & got.in_table].column_name)
+
+
+def test_unreadable_numbers_are_reported(spark, data_root):
+    folder, seen = f"{data_root}/sf0.001", Observation()
+    cast_numeric(spark, folder, seen).collect()
+    counts = unreadable_counts(spark.read.parquet(f"{folder}/loan_offers.parquet"))
+    assert seen.get == {f"unreadable_{r.column_name}": r.n_unreadable for r in counts.collect()}
+    assert sum(seen.get.values()) > 0
