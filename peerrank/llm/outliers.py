@@ -22,8 +22,8 @@ WINDOW = 8
 CORE = 0.5
 #: Rounds that concentrate the estimate on the texts nearest to it.
 ROUNDS = 5
-#: Squared distance beyond which a text is rejected: about one in a million for four normal rates.
-CUTOFF = 33.4
+#: Squared distance beyond which a text is rejected: about one in a thousand for four normal rates.
+CUTOFF = 18.5
 #: Spread below which differences in a rate mean nothing, in the units of ``rates``.
 LEAST_SPREAD = (0.12, 0.06, 0.06, 0.1)
 #: Median of the chi-square distribution with four degrees of freedom.

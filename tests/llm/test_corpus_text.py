@@ -100,6 +100,18 @@ def test_outliers_are_rejected_and_normal_texts_kept(spark):
     assert [got[k].base_failed for k in (1000, 1001, 1002)] == [False, True, False]
 
 
+def test_table_junk_is_rejected(spark):
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("abcdefgh"), n)) for n in rng.integers(2, 9, 3000)]
+    rows = [(k, " ".join(rng.choice(words, 80)) + ".", "en", "s") for k in range(200)]
+    # Made-up rows of a price table and of a menu, cut from their pages.
+    rows += [(1000, "\n".join(f"item{i} | {i * 7} euro" for i in range(30)), "en", "s"),
+             (1001, " | ".join(f"Menu{i} pages" for i in range(30)), "en", "s")]
+    got = {r.id: r for r in outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [k for k, r in got.items() if not r.kept] == [1000, 1001]
+
+
 def test_outliers_of_odd_and_no_rows(odd_docs):
     assert outliers.judge(odd_docs).count() == odd_docs.count()
     assert outliers.judge(odd_docs.limit(0)).count() == 0
