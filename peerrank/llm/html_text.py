@@ -1,8 +1,10 @@
 """Main-text extraction from HTML by composite text density.
 
 Every node of a page gets its characters per tag, adjusted for links. Adding up the densities of a
-node's children shows where the text is; the node with the highest sum is the article. The lowest
-density on the path from it to the body is the limit above which other parts count as text too.
+node's children shows where the text is; the node with the highest sum is the core of the article. The
+article is the widest element around it that is marked up as one or adds text of its own, such as
+further sections. The lowest density on the path from the core to the body is the limit above which
+other parts count as text too.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}
 #: An open paragraph ends where one of these starts, unless one of SCOPES lies between.
 ENDS_P = BLOCKS - {"body", "html", "td", "th", "tr", "tbody", "thead", "tfoot", "caption", "option", "optgroup", "legend"}
 SCOPES = frozenset(("td", "th", "table", "caption", "button", "html"))
+#: An element around the text found so far belongs to the article if it adds at least this share of text.
+ADDED = 0.05
 
 
 class Node:
@@ -153,22 +157,37 @@ def _measure(nodes: list[Node]) -> None:
         node.density_sum = sum(p.density for p in node.parts if isinstance(p, Node)) or node.density
 
 
-def _article(root: Node, nodes: list[Node]) -> set[int]:
-    """The chosen nodes: the one of the highest density sum, and others as dense as the path to it."""
+def _article(root: Node, nodes: list[Node]) -> dict[int, bool]:
+    """Which nodes begin the article, and which ones in it are left out with all they hold.
+
+    The node of the highest density sum grows to the widest element around it that is an article or main
+    element or adds text. Lists of links that come in with added text are left out. Elsewhere, blocks as
+    dense as the path to the densest node are chosen too.
+    """
     best = max(nodes, key=lambda n: n.density_sum)
     parent = {id(p): n for n in nodes for p in n.parts if isinstance(p, Node)}
-    limit, node = best.density, best
+    limit, node, whole = best.density, best, best
+    chosen: dict[int, bool] = {}
+    passed: list[Node] = []
     while node is not root:
-        node = parent[id(node)]
+        below, node = node, parent[id(node)]
         limit = min(limit, node.density)
-    chosen, stack = {id(best)}, [root]
+        passed += [p for p in node.parts if isinstance(p, Node) and p is not below]
+        marked_up = node.tag in ("article", "main")
+        if marked_up or node.chars - node.link_chars > (1 + ADDED) * (whole.chars - whole.link_chars):
+            whole = node
+            if node.tag != "article":
+                chosen |= {id(p): False for p in passed if p.link_tags > 1 and 2 * p.link_chars > p.chars}
+            passed = []
+    chosen[id(whole)] = True
+    stack = [root]
     while stack:
         node = stack.pop()
         if id(node) in chosen:
             continue
         children = [p for p in node.parts if isinstance(p, Node)]
         if node.density >= limit and not children:
-            chosen.add(id(node))
+            chosen[id(node)] = True
         stack.extend(children)
     return chosen
 
@@ -205,7 +224,7 @@ def main_text(html: str | None) -> str:
                 run.append(part)
         else:
             end_block()
-            inside = inside or id(part) in chosen
+            inside = chosen.get(id(part), inside)
             stack.append((None, inside))
             stack.extend((p, inside) for p in reversed(part.parts))
     return "\n".join(blocks)

@@ -129,6 +129,16 @@ def test_main_text():
                                          "Third.\n1\n2")
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+@pytest.mark.parametrize("section", ["section", "div"])
+def test_article_of_several_sections(around, section):
+    parts = [["Title"], *([f"Part {k}", *(f"{k}.{i} " + "some words of text " * 8 for i in range(n))] for k, n in enumerate((5, 5, 1, 3)))]
+    inner = "".join(f"<{section}><h2>{p[0]}</h2>{''.join(f'<p>{t}</p>' for t in p[1:])}</{section}>" for p in parts[1:])
+    links = "<ul>" + "<li><a href=/x>Another page</a>" * 9 + "</ul>"
+    page = f"<body><div>{links}</div><{around}><h1>Title</h1>{inner}</{around}><div>All rights reserved</div></body>"
+    assert html_text.main_text(page) == "\n".join(t.strip() for p in parts for t in p)
+
+
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("plain", "plain"), ("<p>", ""), ("</div></p>a<b", "a<b"), ("<script>x", ""),
                                         ("<div>" * 3000 + "deep", "deep"), ("<p>a</p>" * 2, "a\na"), ("<nav>menu</nav>", "")])
 def test_odd_pages(html, text):
