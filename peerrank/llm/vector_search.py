@@ -26,8 +26,9 @@ MOST_LISTS = 4_096
 #: Rows and queries that one task compares at a time.
 CELL_ROWS = 8_192
 PACK = 8_192
-#: Share of the lists that a query looks into.
-PROBED = 0.75
+#: Share of the nearest rows that the lists a query looks into must hold, and queries that it is measured on.
+HELD = 0.96
+MEASURED = 256
 #: Columns read before each test, and how many deviations a partial distance may mislead by.
 COLUMNS = 16
 DOUBT = 2.1
@@ -63,6 +64,23 @@ def nearest_centres(rows: np.ndarray, centres: np.ndarray, count: int) -> np.nda
     return np.argsort(far, axis=1, kind="stable")[:, :count] if count > 1 else far.argmin(axis=1)[:, None]
 
 
+def lists_needed(queries: np.ndarray, rows: np.ndarray, same: np.ndarray, centres: np.ndarray, most: float,
+                 k: int, held: float) -> int:
+    """How many of its nearest lists a query must look into so that they hold the share ``held`` of the
+    ``k`` best rows, by comparing all queries with all rows. Pairs marked in ``same`` don't count.
+
+    The best of a sample lie farther off than those of the whole table, so a sample asks for more lists, not fewer.
+    """
+    if len(centres) == 1 or not len(queries):
+        return 1
+    own = nearest_centres(evened(rows, most), centres, 1)[:, 0]
+    place = np.argsort(nearest_centres(np.hstack([queries, np.zeros((len(queries), 1))]), centres, len(centres)), axis=1)
+    scores = np.where(same, -np.inf, queries @ rows.T)
+    best = np.argpartition(-scores, min(k, len(rows)) - 1, axis=1)[:, :k]
+    places = np.sort(np.take_along_axis(place, own[best], axis=1), axis=None)
+    return int(places[math.ceil(held * len(places)) - 1]) + 1
+
+
 def evened(rows: np.ndarray, most: float) -> np.ndarray:
     """Vectors with one more coordinate, so that all have the norm ``most``."""
     return np.hstack([rows, np.sqrt(np.maximum(0, most**2 - (rows**2).sum(axis=1)))[:, None]])
@@ -110,13 +128,14 @@ def _bound(limit: np.ndarray, read: int, size: int) -> np.ndarray:
 
 
 def search(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", *,
-           k: int = 20, probed: float = PROBED) -> DataFrame:
+           k: int = 20, held: float = HELD) -> DataFrame:
     """(query_id, rank, id, score): for each query the ``k`` rows of ``vectors`` with the largest inner product.
 
     Scores are exact, in double precision on the original vectors; ties go to the smaller id. Fewer
     candidates give fewer rows. A query never finds its own id. Vectors that are null, zero, not finite or
     not of the commonest length take no part, nor do null ids; rows that repeat an id count once per query.
-    All vectors are indexed; only the centres come from a sample. Large lists and many queries are cut into
+    All vectors are indexed; only the centres and the number of lists to look into, which hold the share
+    ``held`` of the nearest rows, come from a sample. Large lists and many queries are cut into
     blocks, so a frequent vector is no burden to any one task.
     """
     raw = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where("id IS NOT NULL")
@@ -129,11 +148,16 @@ def search(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vecto
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     total, most = rows.agg(F.count("*"), F.max(norm)).first()
     most = most or 1.0
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(max(1, SAMPLE_NUMBERS // size)).select("v").toPandas()["v"]
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(max(1, SAMPLE_NUMBERS // size)).select("id", "v").toPandas()
     n_lists = min(MOST_LISTS, max(1, round(total / LIST_ROWS)))
-    known = np.stack(sample) if len(sample) else np.ones((1, size))
-    shared = vectors.sparkSession.sparkContext.broadcast(fit_centres(evened(known, most), n_lists))
-    looks = max(1, math.ceil(probed * n_lists))
+    known = np.stack(sample["v"]) if len(sample) else np.ones((1, size))
+    centres = fit_centres(evened(known, most), n_lists)
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    looks = 1
+    if len(centres) > 1:
+        tried = asked.orderBy(F.xxhash64("id"), "id").limit(MEASURED).toPandas()
+        same = tried["id"].to_numpy()[:, None] == sample["id"].to_numpy()
+        looks = lists_needed(np.stack(tried["v"]) if len(tried) else np.ones((0, size)), known, same, centres, most, k, held)
 
     @F.pandas_udf("int")
     def own_list(v: pd.Series) -> pd.Series:

@@ -162,7 +162,9 @@ def test_association_rules_block_what_labels_show(spark):
     assert [r.url for r in url_rules.matching_urls(new, rules).collect()] == ["http://win.example.org/play/99"]
 
 
-def test_nearest_vectors_recall(spark, data_root):
+@pytest.mark.parametrize("list_rows", [vector_search.LIST_ROWS, 500, 200])
+def test_nearest_vectors_recall(spark, data_root, monkeypatch, list_rows):
+    monkeypatch.setattr(vector_search, "LIST_ROWS", list_rows)
     rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
     data = rows.toPandas()
     ids, x = data["vec_id"].to_numpy(), np.stack(data["embedding"]).astype(float)
