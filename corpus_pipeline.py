@@ -36,9 +36,15 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources have their weights."""
-    copies = source_mix.mix(docs).where("copies > 0").select(F.col("id").alias("doc_id"), "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    """Repeat or leave out documents so that the sources have their weights; those without an id take part too."""
+    # Two hashes of all columns name a row, as an id may be missing or repeated. Equal rows are joined as one.
+    values = [v for c in docs.columns for v in (F.col(c).isNull(), F.col(c))]
+    named = docs.withColumn("_row", F.struct(*(F.xxhash64(F.lit(k), *values).alias(f"h{k}") for k in range(2))))
+    copies = saved(source_mix.mix(named, "_row").groupBy(F.col("id").alias("_row"))
+                   .agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0"))
+    single = named.join(copies.where("_rows = 1"), "_row")
+    equal = named.join(copies.where("_rows > 1"), "_row").dropDuplicates(["_row"])
+    repeated = single.unionAll(equal).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(docs.columns)
 
 

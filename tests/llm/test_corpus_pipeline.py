@@ -38,3 +38,10 @@ def test_near_copies_leave_one_row_of_a_repeated_document(spark, odd_docs, data_
     left = corpus_pipeline.drop_near_copies(spark, odd_docs, data_root)
     assert left.where("doc_id IS NULL").count() == 1
     assert left.groupBy("doc_id").count().where("count > 1").count() == 0
+
+
+def test_mix_keeps_documents_without_an_id_and_repeated_ones(spark, data_root):
+    rows = [(None, "no id here", "s"), (None, "none here either", "s"), (None, None, "s"), (1, "one", "s"), (1, "another one", "s"),
+            (2, "same row", "s"), (2, "same row", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(str, map(tuple, corpus_pipeline.mix(spark, docs, data_root).collect()))) == sorted(map(str, rows))
