@@ -38,25 +38,28 @@ def base32_sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.uuid5(_NAMESPACE, str(page_id))}>"
+def _record_id(name: int | str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(_NAMESPACE, str(name))}>"
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One record as a gzip member. All headers, lengths and digests follow from the arguments.
 
     With ``refers_to``, the record is a revisit: it names that record and leaves its payload out.
-    Control characters and spaces in a URL are escaped; a null URL becomes about:blank.
+    Control characters and spaces in a URL are escaped; a null URL becomes about:blank. A page without an
+    id is named by its URL and payload.
     """
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url) if url else "about:blank"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    digest = base32_sha1(payload)
+    name = f"{target} {digest}" if page_id is None else page_id
     block = http if refers_to is not None else http + payload
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_record_id(page_id)}",
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {_record_id(name)}",
             f"WARC-Date: {date}", f"WARC-Target-URI: {target}", "Content-Type: application/http; msgtype=response",
-            f"WARC-Payload-Digest: sha1:{base32_sha1(payload)}", f"WARC-Block-Digest: sha1:{base32_sha1(block)}"]
+            f"WARC-Payload-Digest: sha1:{digest}", f"WARC-Block-Digest: sha1:{base32_sha1(block)}"]
     if refers_to is not None:
         head += [f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: {_record_id(refers_to)}", f"Refers-To-Page-ID: {refers_to}"]
-    head += [f"Page-ID: {page_id}", f"Content-Length: {len(block)}"]
+    head += [f"Page-ID: {'' if page_id is None else page_id}", f"Content-Length: {len(block)}"]
     return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", compresslevel=6, mtime=0)
 
 
@@ -86,7 +89,7 @@ def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], dict[str, str
 
 def _shard(pages: DataFrame, shards: int) -> Column:
     """The shard of an id. The bounds are quantiles of the ids whose hashes are the smallest, so the same
-    table gives the same bounds however it is partitioned."""
+    table gives the same bounds however it is partitioned. Pages without an id are spread by their digest."""
     rows = pages.where("id IS NOT NULL").select("id").orderBy(F.xxhash64("id"), "id").limit(BOUND_SAMPLE).collect()
     ids = sorted(r[0] for r in rows)
     bounds = sorted({ids[len(ids) * k // shards] for k in range(1, shards)}) if ids else []
@@ -95,7 +98,8 @@ def _shard(pages: DataFrame, shards: int) -> Column:
     def shard(ids: pd.Series) -> pd.Series:
         return pd.Series(pd.Index(bounds, dtype="int64").searchsorted(ids.to_numpy("int64"), side="right"), dtype="int32")
 
-    return shard("id")
+    return F.when(F.col("id").isNull(), F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int")).otherwise(
+        shard(F.coalesce("id", F.lit(0))))
 
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", *,
@@ -103,17 +107,16 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     """Write one record per row of ``pages`` below ``folder``, and return the manifest.
 
     Of rows whose payloads are equal and have at least ``min_revisit`` bytes, the one with the smallest id is
-    written in full and the others refer to it. A null payload counts as empty. Rows with a null id can't be
-    named and are an error. Identical rows give a record each; if rows of one id differ, each keeps its payload.
+    written in full and the others refer to it. A null payload counts as empty. Rows with a null id refer to
+    such a page too, or are written in full where no page with an id has their payload. Identical rows give a record each; if rows of one id differ, each keeps its payload.
     """
     spark = pages.sparkSession
     rows = pages.select(
-        F.when(F.col(id_col).isNull(), F.raise_error(F.lit("a page has no id"))).otherwise(F.col(id_col)).cast("long").alias("id"),
-        F.col(url_col).alias("url"), F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8").alias("payload"))
+        F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8").alias("payload"))
     digests = rows.select("id", F.sha1("payload").alias("digest"), F.length("payload").alias("size"))
     first = digests.where(F.col("size") >= min_revisit).groupBy("digest").agg(F.min("id").alias("first"))
     # References travel as rows of their own beside the pages, so the payloads are shuffled only once.
-    refers = (digests.join(first, "digest").where("id > first").select("id", "digest", "first").distinct())
+    refers = (digests.join(first, "digest").where("id > first OR id IS NULL AND first IS NOT NULL").select("id", "digest", "first").distinct())
     merged = (rows.select("id", F.sha1("payload").alias("digest"), F.lit(None).cast("long").alias("first"), "url", "payload")
               .unionAll(refers.select("id", "digest", "first", F.lit(None).cast("string"), F.lit(None).cast("binary"))))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -147,7 +150,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
                     store.create_dir(base, recursive=True)
                     out = store.open_output_stream(f"{base}/{name}", compression=None)
                 first_id = reference[2] if reference[:2] == (row.id, row.digest) else None
-                record = record_bytes(row.id, row.url, bytes(row.payload), first_id, date)
+                record = record_bytes(None if row.id is None else int(row.id), row.url, bytes(row.payload), first_id, date)
                 out.write(record)
                 content.update(record)
                 records += 1
@@ -156,6 +159,8 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 
     manifest = (merged.withColumn("shard", _shard(rows, shards)).repartitionByRange(shards, "shard")
                 .sortWithinPartitions("shard", "id", "digest", F.col("payload").isNotNull(), "url")
+                # As texts, ids stay exact beside nulls.
+                .select(F.col("id").cast("string"), "digest", F.col("first").cast("string"), "url", "payload", "shard")
                 .mapInPandas(write, MANIFEST))
     manifest.write.parquet(f"{root}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{root}/manifest")
@@ -175,7 +180,7 @@ def read_archive(manifest: DataFrame, folder: str, payloads: bool = True) -> Dat
                     for warc, http, payload in read_records(file):
                         response = warc["WARC-Type"] == "response"
                         digest = base32_sha1(payload) if response else warc["WARC-Payload-Digest"].removeprefix("sha1:")
-                        rows.append((int(warc["Page-ID"]), warc["WARC-Target-URI"], warc["WARC-Type"],
+                        rows.append((int(warc["Page-ID"]) if warc["Page-ID"] else None, warc["WARC-Target-URI"], warc["WARC-Type"],
                                      len(payload) if response else int(http["Content-Length"]), digest,
                                      None if response else int(warc["Refers-To-Page-ID"]), payload if payloads else None))
                         held += len(payload)
@@ -190,8 +195,7 @@ def read_archive(manifest: DataFrame, folder: str, payloads: bool = True) -> Dat
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=columns)
-    return frame.assign(refers_to=frame["refers_to"].astype("Int64"))
+    return pd.DataFrame(rows, columns=columns, dtype=object).astype({"id": "Int64", "refers_to": "Int64"})
 
 
 def new_archive(pages: DataFrame) -> str:

@@ -130,6 +130,18 @@ def test_archive_round_trip(spark, scratch_dir, monkeypatch):
     assert warc.read_archive(none, f"file://{scratch_dir}/none").count() == 0
 
 
+def test_pages_without_an_id_are_archived(spark, scratch_dir):
+    big = 2**60 + 1
+    pages = [(None, "http://a/", "alone"), (None, "http://b/", "alone"), (None, None, None), (None, "http://c/", "shared"),
+             (big, "http://d/", "shared"), (big + 1, "http://e/", "shared")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    manifest = warc.write_archive(df, f"file://{scratch_dir}/one")
+    got = warc.read_archive(manifest, f"file://{scratch_dir}/one").collect()
+    want = [(None, "http://a/", b"alone", None), (None, "http://b/", b"alone", None), (None, "about:blank", b"", None),
+            (None, "http://c/", b"", big), (big, "http://d/", b"shared", None), (big + 1, "http://e/", b"", big)]
+    assert sorted(map(str, ((r.id, r.url, bytes(r.payload), r.refers_to) for r in got))) == sorted(map(str, want))
+
+
 def plain_parts(url):
     if url is None or "://" not in url:
         return "", ""
