@@ -37,6 +37,8 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}
 #: An open paragraph ends where one of these starts, unless one of SCOPES lies between.
 ENDS_P = BLOCKS - {"body", "html", "td", "th", "tr", "tbody", "thead", "tfoot", "caption", "option", "optgroup", "legend"}
 SCOPES = frozenset(("td", "th", "table", "caption", "button", "html"))
+#: A marked element with this share of the page's text is a wrapper around the article.
+WRAPPED = 0.9
 #: An element around the text found so far belongs to the article if it adds at least this share of text.
 ADDED = 0.05
 
@@ -44,17 +46,21 @@ ADDED = 0.05
 class Node:
     """A block of the page with its own text runs and child blocks, in page order."""
 
-    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "marked", "parts", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str):
+    def __init__(self, tag: str, marked: bool = False):
         self.tag = tag
+        self.marked = marked
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
 
 class _Tree(HTMLParser):
-    """Builds the blocks of a page, leaving out parts that never belong to the article."""
+    """Builds the blocks of a page, leaving out parts that never belong to the article.
+
+    Elements marked by class or id become blocks of their own, as they may be wrappers around the article.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -76,13 +82,14 @@ class _Tree(HTMLParser):
             if tag in ("br", "hr", "img") and not dropped:
                 node.parts.append(" ")
             return
-        dropped = dropped or tag in DROPPED or self._marked(tag, attrs)
+        dropped = dropped or tag in DROPPED or self._hidden(tag, attrs)
         if not dropped:
-            if tag in BLOCKS:
-                child = Node(tag)
+            marked = tag != "header" and any(_has_mark(value) for name, value in attrs if name in ("class", "id"))
+            if tag in BLOCKS or marked:
+                child = Node(tag, marked)
                 node.parts.append(child)
                 node = child
-            elif tag == "a":
+            if tag == "a":
                 self.links += 1
                 node.link_tags += 1
         self.open.append((tag, node, dropped))
@@ -111,17 +118,17 @@ class _Tree(HTMLParser):
             if self.open[k][0] in limits:
                 return
 
-    def _marked(self, tag, attrs):
+    def _hidden(self, tag, attrs):
         if tag in ("article", "main"):
             return False
         if tag == "header":
             return not any(t in ("article", "main", "section") for t, _, _ in self.open)
-        for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if value and name in ("class", "id", "role") and not MARKS.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-                return True
-        return False
+        return any(name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and _has_mark(value)
+                   for name, value in attrs)
+
+
+def _has_mark(value: str | None) -> bool:
+    return bool(value) and not MARKS.isdisjoint(re.split(r"[^a-z]+", value.lower()))
 
 
 def _page_order(root: Node) -> list[Node]:
@@ -133,6 +140,25 @@ def _page_order(root: Node) -> list[Node]:
     return nodes
 
 
+def _drop_marked(root: Node) -> None:
+    """Take the marked elements out of a page, but not those around the article: they hold a main element, the
+    longest unmarked article element or nearly all of the text."""
+    nodes = _page_order(root)
+    if not any(n.marked for n in nodes):
+        return
+    size: dict[int, int] = {}
+    for node in reversed(nodes):
+        size[id(node)] = sum(len(p) - p.count(" ") if isinstance(p, str) else size[id(p)] for p in node.parts)
+    articles = [n for n in nodes if n.tag == "article" and not n.marked]
+    around = {id(n) for n in nodes if n.tag == "main"} | {id(n) for n in [max(articles, key=lambda n: size[id(n)], default=root)]}
+    for node in reversed(nodes):
+        if any(id(p) in around for p in node.parts):
+            around.add(id(node))
+    for node in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, str) or not p.marked or p.tag in ("article", "main")
+                      or id(p) in around or size[id(p)] > WRAPPED * size[id(root)]]
+
+
 def _measure(nodes: list[Node]) -> None:
     """Fill in counts, composite densities and their sums; children come after their parents."""
     for node in reversed(nodes):
@@ -203,6 +229,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _drop_marked(tree.root)
     nodes = _page_order(tree.root)
     _measure(nodes)
     chosen = _article(tree.root, nodes)

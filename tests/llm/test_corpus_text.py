@@ -139,6 +139,21 @@ def test_article_of_several_sections(around, section):
     assert html_text.main_text(page) == "\n".join(t.strip() for p in parts for t in p)
 
 
+@pytest.mark.parametrize("wrapper", ['class="content-sidebar-wrap"', 'class="has-sidebar"', 'id="search-page"'])
+@pytest.mark.parametrize("tag", ["main", "article", "div"])
+def test_marked_wrappers_keep_their_article(wrapper, tag):
+    text = "some words of text " * 20
+    page = (f'<body><div {wrapper}><{tag}><h1>Title</h1><p>{text}<p>{text}</{tag}><div class="sidebar">Other pages</div></div>'
+            '<div class="social">Share</div>')
+    assert html_text.main_text(page) == "\n".join(["Title", text.strip(), text.strip()])
+
+
+def test_long_comments_are_left_out():
+    comments = '<article class="comment-body"><p>' + "I agree with this. " * 30 + "</article>"
+    page = f'<div class="post"><p>{"some words of text " * 20}</div><div id="comments">{comments * 2}</div>'
+    assert html_text.main_text(page) == ("some words of text " * 20).strip()
+
+
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("plain", "plain"), ("<p>", ""), ("</div></p>a<b", "a<b"), ("<script>x", ""),
                                         ("<div>" * 3000 + "deep", "deep"), ("<p>a</p>" * 2, "a\na"), ("<nav>menu</nav>", "")])
 def test_odd_pages(html, text):
