@@ -55,6 +55,18 @@ def test_secrets_equal_a_full_scan(documents):
     assert secret_scan.find_secrets(texts) == [plain_secrets(t) for t in texts]
 
 
+# Keys made up for the test: with escaped line breaks, encrypted, and after a first line without a key.
+@pytest.mark.parametrize("before, key", [
+    ('{"key": "', r"-----BEGIN PRIVATE KEY-----\nMIIabc+/\nAAAA==\n-----END PRIVATE KEY-----"),
+    ("", "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\nAAAA\n-----END RSA PRIVATE KEY-----"),
+    ("Keys begin with -----BEGIN PRIVATE KEY----- as here: ", "-----BEGIN EC PRIVATE KEY-----\r\nAAAA\r\n-----END EC PRIVATE KEY-----")])
+def test_private_keys_in_all_forms(before, key):
+    text = f'{before}{key}" and more'
+    spans = secret_scan.find_secrets([text])[0]
+    assert ("private_key", len(before), len(before) + len(key)) in spans
+    assert secret_scan.masked(text, spans) == f'{before}[private_key]" and more'
+
+
 def test_rules_need_their_trigrams():
     assert secret_scan.trigram_query(r"[0-9a-f]{32,}") == ("all", [])
     assert secret_scan.trigram_query(r"AKIA[A-Z]+") == ("all", [("any", [("all", ["aki", "kia"])])])
