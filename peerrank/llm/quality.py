@@ -15,11 +15,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerrank.llm.storage import saved
+
 #: Words in a passage.
 PASSAGE = 100
-#: Labelled documents that the model is fitted on, at most, and passages of one of them.
+#: Labelled documents that the model is fitted on, at most, and passages of all of them together.
 SAMPLE = 6_000
-SAMPLE_PASSAGES = 2_048
+SAMPLE_PASSAGES = 400_000
 
 _SPACES = np.isin(np.arange(256), np.frombuffer(b" \t\n\r\x0b\x0c", np.uint8))
 
@@ -152,7 +154,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "quality", *, sample: int = SAMPLE) -> AttentionModel:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of their ids.
 
-    Rows with a null id or label are not learnt from. Passages are encoded on the executors.
+    Rows with a null id or label are not learnt from. Passages are encoded on the executors. Documents are
+    learnt from whole; where they are so long that they exceed SAMPLE_PASSAGES, fewer are taken.
     """
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
               .where("id IS NOT NULL AND label IS NOT NULL").distinct()
@@ -160,12 +163,18 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def encoded(batches):
         for pdf in batches:
-            bags = [encode_passages(t)[:SAMPLE_PASSAGES] for t in pdf["text"]]
-            yield pd.DataFrame({"id": pdf["id"].astype(str), "label": pdf["label"], "bag": [b.tobytes() for b in bags]})
-
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
-            .mapInPandas(encoded, "id string, label double, bag binary").toPandas()
-            .sort_values(["id", "label", "bag"]))
+            bags = [encode_passages(t) for t in pdf["text"]]
+            yield pd.DataFrame({"id": pdf["id"].astype(str), "label": pdf["label"], "size": [len(b) for b in bags],
+                                "bag": [b.tobytes() for b in bags]})
+
+    found = saved(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
+                  .mapInPandas(encoded, "id string, label double, size long, bag binary"))
+    sizes = found.groupBy("id").agg(F.sum("size").alias("size")).orderBy(F.xxhash64("id"), "id").toPandas()
+    if sizes["size"].sum() > SAMPLE_PASSAGES:
+        # At least one document is learnt from, however long.
+        taken = max(1, int((sizes["size"].cumsum() <= SAMPLE_PASSAGES).sum()))
+        found = found.where(F.col("id").isin(sizes["id"].head(taken).tolist()))
+    rows = found.select("id", "label", "bag").toPandas().sort_values(["id", "label", "bag"])
     bags = [np.frombuffer(b, np.float32).reshape(-1, WIDTH) for b in rows["bag"]]
     return fit(bags, rows["label"].to_numpy(float))
 

@@ -182,6 +182,15 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert (good >= 0.5).mean() > 0.99
 
 
+def test_training_reads_whole_documents(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda bags, labels: sorted(map(len, bags)))
+    docs = spark.createDataFrame([(1, "word " * 250_000), (2, "word " * 300), (3, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "doc_id long, quality int")
+    assert quality.train(docs, labels) == [1, 3, 2500]
+    monkeypatch.setattr(quality, "SAMPLE_PASSAGES", 2501)
+    assert quality.train(docs, labels) in ([1, 3], [1, 2500], [3], [2500])
+
+
 def test_quality_gradients_match_differences():
     rng = np.random.default_rng(1)
     w = {k: rng.normal(0, 0.3, s) for k, s in {"E": (6, 4), "e": (4,), "V": (4, 3), "U": (4, 3), "a": (3,), "c": (4,), "b": (1,)}.items()}
