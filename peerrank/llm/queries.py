@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerrank.llm import (byte_bpe, html_text, outliers, quality, secret_scan, simhash, source_mix, url_rules,
-                          vector_search, warc)
+from peerrank.llm import (byte_bpe, divergence, html_text, outliers, quality, secret_scan, set_join, simhash, source_mix,
+                          url_rules, vector_search, warc)
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what a query returns, over tables named as views."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
 
 
 #: Bytes of texts that a Python worker gets at once, where the application sets nothing else.
@@ -111,3 +118,14 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their terms, and the terms that each source overuses."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group that every document belongs to by shared 5-word shingles."""
+    found = set_join.similar_sets(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
