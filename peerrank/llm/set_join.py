@@ -4,8 +4,8 @@ All shingles have one global order. Two sets as similar as asked for share a shi
 so only the first few of each set are indexed. The lists of the index are read in blocks: from the sizes
 of two sets and the places of their shared shingle follows how much they can overlap, and blocks that
 can't hold a partner are skipped whole. What one set was answered serves the sets like it: first, every
-set is compared with one early similar set of its list. Sets found similar form classes, whose members
-need no more answers about each other, so only candidates from other classes are checked after that.
+set is compared with one promising set of each list. Sets found similar form classes, whose members need
+no more answers about each other, so only pairs of different classes are left to check.
 """
 
 from __future__ import annotations
@@ -34,38 +34,57 @@ BLOCK = 20_000
 SKIP = 256
 #: Rows up to which the rows of a list are all compared at once.
 SHORT = 32
-#: Distinct words whose hashes a task remembers.
-REMEMBERED = 200_000
-
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Sets of a long list that are offered to all others at first.
+OFFERED = 16
+#: Least hashes of two long sets that are compared first. Were the sets linked, fewer than LEAST_EQUAL of them
+#: would be equal with a chance below that of two shingles with equal hashes.
+SAMPLE, LEAST_EQUAL = 64, 10
+#: Places of a table that tells which ids to read.
+ID_SLOTS = 1 << 22
+
+_BASE = np.uint64(0x9E3779B97F4A7C17)
+_UNDO = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+_IN_WORD = bytes(c not in (9, 10, 11, 12, 13, 32) for c in range(256))
+_FAR = 1 << 30
+
+
+class Powers:
+    """Powers of the base of word hashes and of its inverse, as far as texts needed them yet."""
 
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+    def reach(self, size: int) -> None:
+        if size > len(self.up):
+            self.up, self.down = (np.cumprod(np.concatenate(([np.uint64(1)], np.full(2 * size, x)))) for x in (_BASE, _UNDO))
 
 
-def shingle_set(text: str | None, hashes: dict, shingle: int = SHINGLE) -> np.ndarray:
+def shingle_set(text: str | None, powers: Powers, shingle: int = SHINGLE) -> np.ndarray:
     """The sorted distinct 64-bit hashes of a text's word shingles.
 
     A-Z are lower-cased and words are runs of anything but ASCII white space. A text of fewer words is one
     shingle; one without words, or null, has none.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
+    letters = (text or "").encode("utf-8", "replace").lower()
+    in_word = np.frombuffer(b"\0" + letters.translate(_IN_WORD) + b"\0", np.uint8)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
         return np.zeros(0, np.uint64)
-    of_words = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(shingle, len(words))
-    value = np.full(len(words) - width + 1, np.uint64(width))
+    powers.reach(len(letters))
+    # A word's hash is a polynomial of its bytes: a difference of two running sums, moved to the same place.
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum(np.frombuffer(letters, np.uint8) * powers.up[:len(letters)], out=sums[1:])
+    of_words = (sums[ends] - sums[starts]) * powers.down[starts]
+    of_words = (of_words ^ (of_words >> np.uint64(31))) * _MIX
+    width = min(shingle, len(starts))
+    value = np.full(len(starts) - width + 1, np.uint64(width))
     for k in range(width):
-        value = (value ^ of_words[k:len(words) - width + 1 + k]) * _ODD
+        value = (value ^ of_words[k:len(starts) - width + 1 + k]) * _BASE
         value ^= value >> np.uint64(29)
-    value *= _MIX
-    return np.unique(value ^ (value >> np.uint64(32)))
+    value = np.sort(value)
+    return value[np.concatenate(([True], value[1:] != value[:-1]))]
 
 
 def least_shared(total: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -100,18 +119,17 @@ def describe_sets(docs: DataFrame, common: np.ndarray, shingle: int, percent: in
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def describe(batches):
-        hashes, last = _WordHashes(), shared.value
+        powers, last = Powers(), shared.value
         for pdf in batches:
             rows = []
             for text in pdf["text"]:
-                values = shingle_set(text, hashes, shingle)
+                values = shingle_set(text, powers, shingle)
                 late = last[np.minimum(np.searchsorted(last, values), len(last) - 1)] == values if len(last) else np.zeros(len(values), bool)
                 places = indexed_places(int((~late).sum()), int(late.sum()), percent) if len(values) else np.zeros(0, int)
                 first = np.concatenate([values[~late], values[late]])[places].view(np.int64)
                 rows.append((len(values), xxhash.xxh3_128_digest(values.tobytes()), first, places.astype(np.int32), parity_sketch(values)))
-            columns = dict(zip(("n", "digest", "first", "places", "sketch"), map(list, zip(*rows))))
-            yield pd.DataFrame({"id": pdf["id"], **columns} if rows else
-                               {c: [] for c in ("id", "n", "digest", "first", "places", "sketch")})
+            if rows:
+                yield pd.DataFrame({"id": pdf["id"], **dict(zip(("n", "digest", "first", "places", "sketch"), map(list, zip(*rows))))})
 
     return docs.mapInPandas(describe, "id long, n long, digest binary, first array<long>, places array<int>, sketch array<long>")
 
@@ -144,64 +162,72 @@ class IndexLists:
         self.long = [(a, a + n) for a, n in zip(starts[lengths > SHORT], lengths[lengths > SHORT])]
         self.run, self.short = run, np.repeat(lengths <= SHORT, lengths)
 
-    def may_link(self, a, b) -> np.ndarray:
-        """Whether sizes, places and sketches allow rows a and b to be linked, the shingle of the list being the first they share."""
+    def apart(self, a, b) -> np.ndarray:
+        """Bits that the sketches of rows a and b differ in, or _FAR if they can't be linked by them, by size and by place,
+        the shingle of the list being the first that both sets hold."""
         total = self.size[a] + self.size[b]
         need = least_shared(total, self.percent)
-        fits = np.minimum(self.left[a], self.left[b]) >= need
-        return fits & (np.bitwise_count(self.sketch[a] ^ self.sketch[b]).sum(axis=-1) <= total - 2 * need)
-
-    def blocks(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Least size and most shingles left of every block of rows."""
-        at = np.arange(start, end, SKIP)
-        return self.size[at], np.maximum.reduceat(self.left[start:end], at - start)
-
-    def partners(self, row: int, rows: np.ndarray, start: int, blocks: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """Which of the rows may be linked to ``row``; blocks that can't hold any are skipped."""
-        need = least_shared(self.size[row] + blocks[0], self.percent)
-        fits = np.minimum(self.left[row], blocks[1]) >= need
-        found = np.zeros(len(rows), bool)
-        read = np.flatnonzero(fits[(rows - start) // SKIP])
-        found[read] = self.may_link(row, rows[read])
-        return found
-
-    def first_partners(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each row with an early row that it may be linked to."""
-        partner = np.full(len(self.size), -1)
+        bits = np.bitwise_count(self.sketch[a] ^ self.sketch[b]).sum(axis=-1).astype(np.int64)
+        fits = (np.minimum(self.left[a], self.left[b]) >= need) & (bits <= total - 2 * need) & (self.group[a] != self.group[b])
+        return np.where(fits, bits, _FAR)
+
+    def short_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(a, b, bits apart) of all pairs in short lists that may be linked."""
         for lag in range(1, SHORT):
             at = np.flatnonzero((self.run[lag:] == self.run[:-lag]) & self.short[lag:])
             if not len(at):
                 break
-            at = at[self.may_link(at, at + lag)]
-            partner[at + lag] = at
+            bits = self.apart(at, at + lag)
+            near = bits < _FAR
+            yield at[near], at[near] + lag, bits[near]
+
+    def long_lists(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(start, end, least size and most shingles left of each block) of the long lists with several classes."""
         for start, end in self.long:
-            blocks, open_ = self.blocks(start, end), np.arange(start, end)
-            while len(open_) > 1:
-                row, open_ = open_[0], open_[1:]
-                found = self.partners(row, open_, start, blocks)
-                partner[open_[found]] = row
-                open_ = open_[~found]
+            if (self.group[start:end] != self.group[start]).any():
+                at = np.arange(start, end, SKIP)
+                yield start, end, self.size[at], np.maximum.reduceat(self.left[start:end], at - start)
+
+    def from_row(self, row: int, rows: np.ndarray, start: int, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """Bits that each of the rows lies apart from ``row``; blocks that can't hold a partner are skipped."""
+        fits = np.minimum(self.left[row], most) >= least_shared(self.size[row] + least, self.percent)
+        bits, read = np.full(len(rows), _FAR), np.flatnonzero(fits[(rows - start) // SKIP])
+        bits[read] = self.apart(row, rows[read])
+        return bits
+
+    def one_each(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each row with the nearest row of another class; in long lists, the nearest of some that are offered."""
+        best, partner = np.full(len(self.size), _FAR), np.full(len(self.size), -1)
+        for a, b, bits in self.short_pairs():
+            for x, y in ((a, b), (b, a)):
+                nearer = bits < best[x]
+                best[x[nearer]], partner[x[nearer]] = bits[nearer], y[nearer]
+        for start, end, least, most in self.long_lists():
+            rows = np.arange(start, end)
+            by_class = np.argsort(self.group[rows], kind="stable")
+            first = np.flatnonzero(np.diff(self.group[rows][by_class], prepend=-1 << 62))
+            sizes = np.diff(np.append(first, len(rows)))
+            for k in np.argsort(-sizes, kind="stable")[:OFFERED]:
+                row = start + by_class[first[k]]
+                bits = self.from_row(row, rows, start, least, most)
+                nearer = bits < best[rows]
+                best[rows[nearer]], partner[rows[nearer]] = bits[nearer], row
         rows = np.flatnonzero(partner >= 0)
         return partner[rows], rows
 
-    def other_partners(self) -> tuple[np.ndarray, np.ndarray]:
+    def all_left(self) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of rows of different classes that may be linked."""
         a, b = [np.zeros(0, int)], [np.zeros(0, int)]
-        for lag in range(1, SHORT):
-            at = np.flatnonzero((self.run[lag:] == self.run[:-lag]) & self.short[lag:])
-            if not len(at):
-                break
-            at = at[self.group[at] != self.group[at + lag]]
-            at = at[self.may_link(at, at + lag)]
-            a.append(at)
-            b.append(at + lag)
-        for start, end in self.long:
-            groups, of = np.unique(self.group[start:end], return_inverse=True)
-            largest, blocks = np.argmax(np.bincount(of)), self.blocks(start, end)
+        for x, y, _ in self.short_pairs():
+            a.append(x)
+            b.append(y)
+        for start, end, least, most in self.long_lists():
+            _, of, sizes = np.unique(self.group[start:end], return_inverse=True, return_counts=True)
+            largest, place = np.argmax(sizes), np.arange(end - start)
             # Rows of the largest class ask nothing: the others find them.
-            for k in np.flatnonzero(of != largest) if len(groups) > 1 else ():
-                rows = start + np.flatnonzero((of == largest) | (of != of[k]) & (np.arange(end - start) > k))
-                rows = rows[self.partners(start + k, rows, start, blocks)]
+            for k in np.flatnonzero(of != largest):
+                rows = start + np.flatnonzero((of == largest) | (place > k))
+                rows = rows[self.from_row(start + k, rows, start, least, most) < _FAR]
                 a.append(np.full(len(rows), start + k))
                 b.append(rows)
         return np.concatenate(a), np.concatenate(b)
@@ -219,7 +245,7 @@ def candidates(lists: DataFrame, percent: int, answered: bool) -> DataFrame:
             run = np.cumsum(np.concatenate(([0], (token[1:] != token[:-1]) | (block[1:] != block[:-1]))))
             index = IndexLists(run, pdf["n"].to_numpy(), pdf["place"].to_numpy(), np.stack(pdf["sketch"].to_numpy()),
                                pdf["class"].to_numpy(), percent)
-            a, b = index.other_partners() if answered else index.first_partners()
+            a, b = index.all_left() if answered else index.one_each()
             ids = pdf["id"].to_numpy()
             yield pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}).drop_duplicates()
 
@@ -227,12 +253,39 @@ def candidates(lists: DataFrame, percent: int, answered: bool) -> DataFrame:
             .mapInPandas(compare, "a long, b long").where("a < b").distinct())
 
 
+def sets_of(texts: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
+    """(id, values): the shingle sets of ``texts(id, text)`` for ``ids(id)``, and of few others.
+
+    A table of fixed size says which ids are asked for, so the texts stay where they are.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS)).cast("int").alias("slot")
+    asked = np.zeros(ID_SLOTS, bool)
+    asked[ids.select(slot).distinct().toPandas()["slot"].to_numpy(int)] = True
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(asked))
+
+    def shingles(batches):
+        powers, table = Powers(), np.unpackbits(shared.value).astype(bool)
+        for pdf in batches:
+            pdf = pdf[table[pdf["slot"].to_numpy()]]
+            if len(pdf):
+                yield pd.DataFrame({"id": pdf["id"], "values": [shingle_set(t, powers, shingle).view(np.int64) for t in pdf["text"]]})
+
+    return texts.where("id IS NOT NULL").select("id", "text", slot).mapInPandas(shingles, "id long, values array<long>")
+
+
 def verified(pairs: DataFrame, values: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets in ``values(id, values)`` are similar enough."""
-    a, b = (values.select(F.col("id").alias(x), F.col("values").alias(f"of_{x}")) for x in "ab")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(a, "a").join(b, "b")
-            .where((100 + percent) * shared >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b"))
+    least = values.select("id", F.slice("values", 1, SAMPLE).alias("values"))
+
+    def with_both(pairs: DataFrame, of: DataFrame) -> DataFrame:
+        a, b = (of.select(F.col("id").alias(x), F.col("values").alias(f"of_{x}")) for x in "ab")
+        return pairs.select("a", "b").join(a, "a").join(b, "b").withColumn("equal", F.size(F.array_intersect("of_a", "of_b")))
+
+    # Whole sets travel only for pairs that a small sample does not tell apart.
+    near = saved(with_both(pairs, least).where((F.col("equal") >= LEAST_EQUAL) | (F.least(F.size("of_a"), F.size("of_b")) < SAMPLE))
+                 .select("a", "b").distinct())
+    return (with_both(near, values)
+            .where((100 + percent) * F.col("equal") >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b"))
 
 
 def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle: int = SHINGLE,
@@ -252,31 +305,28 @@ def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     filled = sets.where("n > 0 AND id IS NOT NULL")
     distinct = saved(filled.groupBy("digest").agg(F.min("id").alias("id"), *(F.any_value(c).alias(c) for c in ("n", "first", "places", "sketch"))))
-    entries = distinct.select("id", "n", "sketch", F.explode(F.arrays_zip("first", "places")).alias("at")).select(
-        F.col("at.first").alias("token"), "id", "n", F.col("at.places").alias("place"), "sketch")
+    entries = distinct.select("id", "n", F.explode(F.arrays_zip("first", "places")).alias("at")).select(
+        F.col("at.first").alias("token"), "id", "n", F.col("at.places").alias("place"))
     shared = (entries.groupBy("token").count().where("count > 1")
               .select("token", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
-    lists = saved(entries.join(shared, "token").select("token", F.explode(pair).alias("block"), "id", "n", "place", "sketch"))
-
-    involved = saved(lists.select("id").distinct())
+    lists = saved(entries.join(shared, "token").select("token", F.explode(pair).alias("block"), "id", "n", "place")
+                  .join(distinct.select("id", "n", "sketch"), ["id", "n"]))
 
-    def shingles(batches):
-        hashes = _WordHashes()
-        for pdf in batches:
-            yield pd.DataFrame({"id": pdf["id"], "values": [shingle_set(t, hashes, shingle).view(np.int64) for t in pdf["text"]]})
+    def linked(lists: DataFrame, answered: bool) -> DataFrame:
+        pairs = saved(candidates(lists, percent, answered))
+        values = saved(sets_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), shingle))
+        return saved(verified(pairs, values, percent))
 
-    values = saved(texts.join(involved, "id").mapInPandas(shingles, "id long, values array<long>"))
-    links = saved(verified(candidates(lists.withColumn("class", F.col("id")), percent, answered=False), values, percent))
+    links = linked(lists.withColumn("class", F.col("id")), answered=False)
     classes = connected_components(links).withColumnRenamed("component", "class")
-    answered = lists.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    more = verified(candidates(answered, percent, answered=True), values, percent)
+    links = links.unionAll(linked(lists.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id")), answered=True))
 
     several = filled.groupBy("id").agg(F.count_distinct("digest").alias("texts")).where("texts > 1").select("id")
     same_id = (filled.select("id", "digest").join(several, "id").join(distinct.select("digest", F.col("id").alias("b")), "digest")
                .select(F.col("id").alias("a"), "b"))
-    found = connected_components(links.unionAll(more).unionAll(same_id))
+    found = connected_components(links.unionAll(same_id))
     groups = distinct.select("digest", "id").join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return (sets.select("id", "n", "digest").join(groups, "digest", "left")
             .select("id", "n", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")))
