@@ -34,6 +34,8 @@ BLOCK = 20_000
 SKIP = 256
 #: Rows up to which the rows of a list are all compared at once.
 SHORT = 32
+#: Bits that tell most pairs of sets below the limit apart before they are verified, a power of two.
+SKETCH_BITS = 1024
 #: Sets of a long list that are offered to all others at first.
 OFFERED = 16
 #: Least hashes of two long sets that are compared first. Were the sets linked, fewer than LEAST_EQUAL of them
@@ -93,8 +95,8 @@ def least_shared(total: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 
 
 def parity_sketch(values: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of the shingles that fall on it: sets differ in as many shingles as bits, or more."""
-    bits = np.bincount((values & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    """SKETCH_BITS bits, each the parity of the shingles that fall on it: sets differ in as many shingles as bits, or more."""
+    bits = np.bincount((values & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(bits.astype(np.uint8), bitorder="little").view(np.int64)
 
 
