@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -23,13 +24,15 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p
     pre search section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements that never belong to the article.
-DROPPED = frozenset("""aside audio button canvas datalist dialog embed footer form head iframe input map math menu
+DROPPED = frozenset("""aside audio button canvas datalist dialog embed footer form head iframe input map menu
     nav noscript object script search select style svg template textarea title video""".split())
 #: Words in a class or id, or a role, that mark such parts.
 MARKS = frozenset("""ad ads adslot advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     commentlist consent cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices
     pagination popup promo promoted promotion related replies share sharing sidebar skyscraper social sponsor sponsored
     subscribe toolbar widget alert complementary contentinfo alertdialog search""".split())
+#: Elements that can be such a part of an article; in it, headings, paragraphs and words are text however they are marked.
+PARTS = frozenset("article aside details div dl footer ol section table ul".split())
 #: Elements whose start ends an open element, up to the container that holds both.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -66,6 +69,7 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("body")
         self.open: list[tuple[str, Node, bool]] = [("html", self.root, False)]
+        self.counts: Counter[str] = Counter()
         self.links = 0
 
     def handle_starttag(self, tag, attrs):
@@ -84,7 +88,7 @@ class _Tree(HTMLParser):
             return
         dropped = dropped or tag in DROPPED or self._hidden(tag, attrs)
         if not dropped:
-            marked = tag != "header" and any(_has_mark(value) for name, value in attrs if name in ("class", "id"))
+            marked = tag != "header" and self._marked(tag, attrs)
             if tag in BLOCKS or marked:
                 child = Node(tag, marked)
                 node.parts.append(child)
@@ -93,6 +97,7 @@ class _Tree(HTMLParser):
                 self.links += 1
                 node.link_tags += 1
         self.open.append((tag, node, dropped))
+        self.counts[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -110,25 +115,39 @@ class _Tree(HTMLParser):
                 node.link_chars += len(data)
 
     def _close(self, tags, limits):
+        if not any(self.counts[t] for t in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] in tags:
                 self.links -= sum(t == "a" and not dropped for t, _, dropped in self.open[k:])
+                self.counts.subtract(t for t, _, _ in self.open[k:])
                 del self.open[k:]
                 return
             if self.open[k][0] in limits:
                 return
 
+    def _marked(self, tag, attrs):
+        if not self.counts["article"] and not self.counts["main"]:
+            return any(_has_mark(value) for name, value in attrs if name in ("class", "id"))
+        # An id in an article is often made from the words of a heading.
+        return tag in PARTS and any(_has_mark(value) and (name == "class" or _words(value) <= MARKS)
+                                    for name, value in attrs if name in ("class", "id"))
+
     def _hidden(self, tag, attrs):
         if tag in ("article", "main"):
             return False
         if tag == "header":
-            return not any(t in ("article", "main", "section") for t, _, _ in self.open)
+            return not any(self.counts[t] for t in ("article", "main", "section"))
         return any(name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and _has_mark(value)
                    for name, value in attrs)
 
 
+def _words(value: str | None) -> set[str]:
+    return set(re.findall("[a-z]+", (value or "").lower()))
+
+
 def _has_mark(value: str | None) -> bool:
-    return bool(value) and not MARKS.isdisjoint(re.split(r"[^a-z]+", value.lower()))
+    return not MARKS.isdisjoint(_words(value))
 
 
 def _page_order(root: Node) -> list[Node]:

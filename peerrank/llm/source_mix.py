@@ -99,16 +99,17 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     sized = saved(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")))
     sizes = {r[0]: r[1] for r in sized.groupBy("source").agg(F.sum("size")).collect()}
     goals = targets(sizes, weights)
+    # Whole passes and the words beyond them come from one rounded budget, or a pass could get lost between them.
+    budgets = {s: divmod(round(goals[s]), sizes[s]) if sizes[s] else (0, 0) for s in sizes}
     plan = docs.sparkSession.createDataFrame(
-        [(s, sizes[s], goals[s], int(goals[s] // sizes[s]) if sizes[s] else 0) for s in sizes],
+        [(s, sizes[s], goals[s], budgets[s][0]) for s in sizes],
         "source string, source_size long, target double, passes long")
 
     lengths = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
 
     def fill(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = int((pdf["size"] * pdf["n"]).sum())
-        budget = round(goals[None if pd.isna(pdf["source"].iloc[0]) else pdf["source"].iloc[0]])
-        taken = fit_budget(dict(zip(pdf["size"].tolist(), pdf["n"].tolist())), budget % total if budget < MOST_PASSES * total else 0)
+        _, rest = budgets[None if pd.isna(pdf["source"].iloc[0]) else pdf["source"].iloc[0]]
+        taken = fit_budget(dict(zip(pdf["size"].tolist(), pdf["n"].tolist())), rest)
         return pdf.assign(take=pdf["size"].map(taken))
 
     quota = saved(lengths.groupBy("source").applyInPandas(fill, "source string, size long, n long, take long")

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from peerrank.llm.storage import saved
 
-BAD = "=bad"
-
 
 @dataclass(frozen=True)
 class HostRule:
@@ -67,44 +65,66 @@ def url_tokens(url: Column) -> Column:
     return F.coalesce(F.filter(tokens, lambda t: ~t.rlike(r":\d*$")), F.array().cast("array<string>"))
 
 
-def mine_rules(labelled: DataFrame, *, min_support: float = 0.0005, min_confidence: float = 0.8, min_urls: int = 5) -> DataFrame:
-    """(tokens, confidence, urls): token combinations whose URLs are mostly bad.
+def holding(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """(url, tokens): which of ``urls(url, own)`` hold all ``tokens`` of a rule.
 
-    ``labelled(url, bad)`` holds labelled URLs; rows with a null in either are ignored. FP-growth finds the
-    combinations frequent among the bad URLs; how many of all labelled URLs hold one decides on its
-    confidence. A combination is pruned if one of its parts is a rule already.
+    The inverted index lists each rule under its rarest token, so a URL meets few rules that don't match. Rules with
+    a token that no URL has match none.
     """
-    baskets = saved(labelled.where("url IS NOT NULL AND bad IS NOT NULL")
-                    .select(F.when(F.col("bad"), F.array_append(url_tokens(F.col("url")), F.lit(BAD)))
-                            .otherwise(url_tokens(F.col("url"))).alias("items")).where("size(items) > 0"))
+    named = rules.select("tokens", F.explode("tokens").alias("token"))
+    counts = (urls.select(F.explode("own").alias("token")).join(named.select("token").distinct(), "token")
+              .groupBy("token").count())
+    index = named.join(counts, "token", "left").groupBy("tokens").agg(
+        F.min_by("token", F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token")).alias("token"))
+    return (urls.select("url", "own", F.explode("own").alias("token")).join(index, "token")
+            .where(F.size(F.array_except("tokens", "own")) == 0).select("url", "tokens"))
+
+
+def confident(rules: DataFrame, good: DataFrame, least: float) -> DataFrame:
+    """The rules ``(tokens, urls)`` whose share of bad URLs among all labelled ones is high enough, as (tokens, confidence, urls)."""
+    others = holding(good, rules).groupBy("tokens").agg(F.count("*").alias("good"))
+    share = F.col("urls") / (F.col("urls") + F.coalesce("good", F.lit(0)))
+    return rules.join(others, "tokens", "left").select("tokens", share.alias("confidence"), "urls").where(F.col("confidence") >= least)
+
+
+def mine_rules(labelled: DataFrame, *, min_confidence: float = 0.8, min_urls: int = 5) -> DataFrame:
+    """(tokens, confidence, urls): token combinations of at least ``min_urls`` bad URLs that few good URLs hold.
+
+    ``labelled(url, bad)`` holds labelled URLs; rows with a null in either are ignored, repeated ones count again.
+    Tokens that occur in the same bad URLs are one item. Items that are rules by themselves come first; no longer
+    combination with one of them is looked for. FP-growth finds the combinations of the others among the bad URLs,
+    and the good URLs decide on their confidence. An empty table gives no rules.
+    """
+    urls = saved(labelled.where("url IS NOT NULL AND bad IS NOT NULL")
+                 .select(F.uuid().alias("url"), url_tokens(F.col("url")).alias("own"), "bad").where("size(own) > 0"))
+    good = urls.where("NOT bad")
+    bad = urls.where("bad").select("url", F.explode("own").alias("token"))
+    held = (bad.groupBy("token").agg(F.count("*").alias("urls"), F.bit_xor(F.xxhash64("url")).alias("first"),
+                                     F.bit_xor(F.xxhash64("url", F.lit(1))).alias("second"))
+            .where(F.col("urls") >= min_urls))
+    items = saved(held.groupBy("urls", "first", "second").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+                  .select("tokens", "urls", F.col("tokens")[0].alias("item")))
+    single = saved(confident(items.select("tokens", "urls"), good, min_confidence))
+    left = items.join(single, "tokens", "left_anti").select("tokens", "item")
+
+    baskets = saved(bad.join(left, F.col("token") == F.col("item")).groupBy("url").agg(F.collect_list("item").alias("items")))
     total = baskets.count()
-    # Rules of fewer URLs are dropped below; in a small table, mining them too would take the longest.
-    support = min(1.0, max(min_support, (min_urls - 0.5) / max(total, 1)))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = saved(model.associationRules.where(F.col("consequent")[0] == BAD)
-                  .select(F.array_sort("antecedent").alias("tokens"), "confidence",
-                          F.round(F.col("support") * total).cast("long").alias("urls")).where(F.col("urls") >= min_urls))
+    if total < min_urls:
+        return single
+    found = FPGrowth(itemsCol="items", minSupport=(min_urls - 0.5) / total).fit(baskets).freqItemsets.where("size(items) > 1")
+    named = found.select("items", F.col("freq").alias("urls"), F.explode("items").alias("item")).join(left, "item")
+    combined = named.groupBy("items", "urls").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+    several = saved(confident(saved(combined.select("tokens", "urls")), good, min_confidence))
     # A longer rule says nothing new where a shorter one that it contains blocks already.
-    shorter = rules.select(F.col("tokens").alias("part"), F.col("tokens")[0].alias("first"))
-    named = rules.select("tokens", F.explode("tokens").alias("first"))
-    implied = (named.join(shorter, "first")
-               .where((F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0))
-               .select("tokens"))
-    return rules.join(implied, "tokens", "left_anti")
+    implied = (holding(several.select(F.col("tokens").alias("url"), F.col("tokens").alias("own")), several.select("tokens"))
+               .where(F.size("tokens") < F.size("url")).select(F.col("url").alias("tokens")))
+    return single.unionAll(several.join(implied, "tokens", "left_anti"))
 
 
 def matching_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct URLs of ``urls(url)`` that hold all tokens of a rule.
-
-    The inverted index lists each rule under its rarest token, so a URL meets few rules that don't match.
-    """
+    """The distinct URLs of ``urls(url)`` that hold all tokens of a rule."""
     tokens = saved(urls.where("url IS NOT NULL").distinct().select("url", url_tokens(F.col("url")).alias("own")))
-    named = rules.select("tokens", F.explode("tokens").alias("token"))
-    common = (tokens.select(F.explode("own").alias("token")).join(named.select("token").distinct(), "token")
-              .groupBy("token").count())
-    index = named.join(common, "token").groupBy("tokens").agg(F.min_by("token", F.struct("count", "token")).alias("token"))
-    return (tokens.select("url", "own", F.explode("own").alias("token")).join(index, "token")
-            .where(F.size(F.array_except("tokens", "own")) == 0).select("url").distinct())
+    return holding(tokens, rules).select("url").distinct()
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -204,3 +204,13 @@ def test_vectors_that_repeat_tie_or_are_invalid(spark, monkeypatch):
         got[r.query_id].append(r.id)
     assert got == {0: [500, 1, 2, 3], 100: [500, 0, 1, 2], 500: [0, 1, 2, 3], 501: [0, 1, 2, 3]}
     assert vector_search.search(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_every_source_comes_near_its_target(spark):
+    rng = np.random.default_rng(2)
+    sizes = [(f"s{s}", int(n)) for s in range(40) for n in rng.integers(1, 9, rng.integers(1, 4))]
+    docs = spark.createDataFrame([(k, "w " * n, s) for k, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    mixed = source_mix.mix(docs).toPandas().assign(taken=lambda d: d["size"] * d["copies"])
+    assert (mixed.taken <= 3 * mixed["size"]).all()
+    for _, own in mixed.groupby("source"):
+        assert abs(own.taken.sum() - own.target.iloc[0]) <= own["size"].max()

@@ -160,6 +160,14 @@ def test_marked_wrappers_keep_their_article(wrapper, tag):
     assert html_text.main_text(page) == "\n".join(["Title", text.strip(), text.strip()])
 
 
+def test_marked_text_of_an_article_stays():
+    text = ("some words of text " * 20).strip()
+    page = (f'<article><h1>Title</h1><p>{text}<h2 id="search">Search methods</h2><p class="share">Share of votes rose'
+            f'<p>A <span class="widget">key term</span><section id="notice-and-consent"><p>{text}</p></section>'
+            '<p><math><mi>x</mi><mo>=</mo><mn>1</mn></math><div class="share">Send</div><div id="comments">I agree</div></article>')
+    assert html_text.main_text(page).split("\n") == ["Title", text, "Search methods", "Share of votes rose", "A key term", text, "x=1"]
+
+
 def test_long_comments_are_left_out():
     comments = '<article class="comment-body"><p>' + "I agree with this. " * 30 + "</article>"
     page = f'<div class="post"><p>{"some words of text " * 20}</div><div id="comments">{comments * 2}</div>'
