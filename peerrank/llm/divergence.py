@@ -96,11 +96,11 @@ def pair_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
         table = np.repeat(sources.set_index("source")["p0"].loc[names].to_numpy(np.int64)[:, None], column.max(initial=-1) + 1, axis=1)
         table[terms["source"].map(place).to_numpy(np.int64), column] = terms["p"].to_numpy(np.int64)
         value = np.array([distance(table, own).sum(axis=1) for own in table])
-        a, b = np.nonzero(~np.eye(len(names), dtype=bool))
+        a, b = np.indices(value.shape).reshape(2, -1)
         return pd.DataFrame({"lang": sources["lang"].iloc[0], "source": [names[k] for k in a], "item": [names[k] for k in b], "value": value[a, b]})
 
     return (placed.groupBy("lang", "block").cogroup(sides.groupBy("lang", "block"))
-            .applyInPandas(compare, "lang string, source string, item string, value long")
+            .applyInPandas(compare, "lang string, source string, item string, value long").where("source <> item")
             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
 

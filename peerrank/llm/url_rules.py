@@ -80,45 +80,66 @@ def holding(urls: DataFrame, rules: DataFrame) -> DataFrame:
             .where(F.size(F.array_except("tokens", "own")) == 0).select("url", "tokens"))
 
 
-def confident(rules: DataFrame, good: DataFrame, least: float) -> DataFrame:
-    """The rules ``(tokens, urls)`` whose share of bad URLs among all labelled ones is high enough, as (tokens, confidence, urls)."""
-    others = holding(good, rules).groupBy("tokens").agg(F.count("*").alias("good"))
-    share = F.col("urls") / (F.col("urls") + F.coalesce("good", F.lit(0)))
-    return rules.join(others, "tokens", "left").select("tokens", share.alias("confidence"), "urls").where(F.col("confidence") >= least)
+def shortened(rules: DataFrame, urls: DataFrame, min_confidence: float, min_urls: int) -> DataFrame:
+    """(tokens, confidence, urls): of each combination ``tokens``, the fewest tokens that make a rule, if any do.
+
+    Tokens are taken in order of their number of good URLs among ``urls(url, own, bad)``, until enough of the URLs that
+    hold them all are bad.
+    """
+    good = (urls.where("NOT bad").select(F.explode("own").alias("token"))
+            .join(rules.select(F.explode("tokens").alias("token")).distinct(), "token").groupBy("token").count())
+    ordered = (rules.distinct().select("tokens", F.explode("tokens").alias("token")).join(good, "token", "left")
+               .groupBy("tokens").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token"))).alias("by"))
+               .select(F.col("by.token").alias("tokens"), F.col("by.token")[0].alias("token")))
+    lacking = F.array_position(F.transform("tokens", lambda t: F.array_contains("own", t)), F.lit(False))
+    held = F.when(lacking == 0, F.size("tokens")).otherwise(lacking - 1).cast("int")
+    counts = (urls.select("own", F.col("bad").cast("long").alias("bad"), F.explode("own").alias("token")).join(ordered, "token")
+              .groupBy("tokens", held.alias("held")).agg(F.sum("bad").alias("bad"), F.count("*").alias("every"))
+              .select("tokens", F.explode(F.sequence(F.lit(1), "held")).alias("length"), "bad", "every")
+              .groupBy("tokens", "length").agg(F.sum("bad").alias("urls"), (F.sum("bad") / F.sum("every")).alias("confidence"))
+              .where((F.col("confidence") >= min_confidence) & (F.col("urls") >= min_urls)))
+    return (counts.groupBy("tokens").agg(F.min(F.struct("length", "confidence", "urls")).alias("least"))
+            .select(F.array_sort(F.slice("tokens", 1, F.col("least.length"))).alias("tokens"), "least.confidence", "least.urls").distinct())
+
+
+def grouped_tokens(held: DataFrame, min_urls: int) -> DataFrame:
+    """(tokens): the tokens of ``held(url, token)`` in groups that occur in the same URLs, at least ``min_urls``."""
+    marks = [F.bit_xor(F.xxhash64("url", F.lit(k))).alias(f"mark{k}") for k in range(2)]
+    return (held.groupBy("token").agg(F.count("*").alias("urls"), *marks).where(F.col("urls") >= min_urls)
+            .groupBy("urls", "mark0", "mark1").agg(F.array_sort(F.collect_list("token")).alias("tokens")).select("tokens"))
 
 
 def mine_rules(labelled: DataFrame, *, min_confidence: float = 0.8, min_urls: int = 5) -> DataFrame:
     """(tokens, confidence, urls): token combinations of at least ``min_urls`` bad URLs that few good URLs hold.
 
     ``labelled(url, bad)`` holds labelled URLs; rows with a null in either are ignored, repeated ones count again.
-    Tokens that occur in the same bad URLs are one item. Items that are rules by themselves come first; no longer
-    combination with one of them is looked for. FP-growth finds the combinations of the others among the bad URLs,
-    and the good URLs decide on their confidence. An empty table gives no rules.
+    Of tokens that always occur together, one stands for all; those that occur in the same bad URLs are one item.
+    Items that make a rule by themselves come first. Among the bad URLs that these don't block, FP-growth finds the
+    combinations of items, and all labelled URLs decide on their confidence. An empty table gives no rules.
     """
-    urls = saved(labelled.where("url IS NOT NULL AND bad IS NOT NULL")
-                 .select(F.uuid().alias("url"), url_tokens(F.col("url")).alias("own"), "bad").where("size(own) > 0"))
-    good = urls.where("NOT bad")
-    bad = urls.where("bad").select("url", F.explode("own").alias("token"))
-    held = (bad.groupBy("token").agg(F.count("*").alias("urls"), F.bit_xor(F.xxhash64("url")).alias("first"),
-                                     F.bit_xor(F.xxhash64("url", F.lit(1))).alias("second"))
-            .where(F.col("urls") >= min_urls))
-    items = saved(held.groupBy("urls", "first", "second").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
-                  .select("tokens", "urls", F.col("tokens")[0].alias("item")))
-    single = saved(confident(items.select("tokens", "urls"), good, min_confidence))
-    left = items.join(single, "tokens", "left_anti").select("tokens", "item")
-
-    baskets = saved(bad.join(left, F.col("token") == F.col("item")).groupBy("url").agg(F.collect_list("item").alias("items")))
+    tokens = saved(labelled.where("url IS NOT NULL AND bad IS NOT NULL")
+                   .select(F.uuid().alias("row"), "bad", url_tokens(F.col("url")).alias("own"))
+                   .select(F.col("row").alias("url"), "bad", F.explode("own").alias("token")))
+    named = grouped_tokens(tokens, min_urls).select(F.col("tokens")[0].alias("token"))
+    told = saved(tokens.join(named, "token"))
+    urls = saved(told.groupBy("url", "bad").agg(F.collect_list("token").alias("own")))
+    bad = told.where("bad")
+    single = saved(shortened(grouped_tokens(bad, min_urls), urls, min_confidence, min_urls))
+
+    left = saved(bad.join(holding(urls.where("bad"), single.select("tokens")).select("url").distinct(), "url", "left_anti"))
+    items = saved(grouped_tokens(left, min_urls).withColumn("item", F.col("tokens")[0]))
+    baskets = saved(left.join(items, F.col("token") == F.col("item")).groupBy("url").agg(F.collect_list("item").alias("items")))
     total = baskets.count()
     if total < min_urls:
         return single
     found = FPGrowth(itemsCol="items", minSupport=(min_urls - 0.5) / total).fit(baskets).freqItemsets.where("size(items) > 1")
-    named = found.select("items", F.col("freq").alias("urls"), F.explode("items").alias("item")).join(left, "item")
-    combined = named.groupBy("items", "urls").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-    several = saved(confident(saved(combined.select("tokens", "urls")), good, min_confidence))
+    combined = (found.select("items", F.explode("items").alias("item")).join(items, "item")
+                .groupBy("items").agg(F.flatten(F.collect_list("tokens")).alias("tokens")).select(F.array_sort("tokens").alias("tokens")))
+    rules = saved(single.unionAll(shortened(saved(combined), urls, min_confidence, min_urls)).distinct())
     # A longer rule says nothing new where a shorter one that it contains blocks already.
-    implied = (holding(several.select(F.col("tokens").alias("url"), F.col("tokens").alias("own")), several.select("tokens"))
+    implied = (holding(rules.select(F.col("tokens").alias("url"), F.col("tokens").alias("own")), rules.select("tokens"))
                .where(F.size("tokens") < F.size("url")).select(F.col("url").alias("tokens")))
-    return single.unionAll(several.join(implied, "tokens", "left_anti"))
+    return rules.join(implied, "tokens", "left_anti")
 
 
 def matching_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
