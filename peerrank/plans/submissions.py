@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerrank import config
 from peerrank.models.lambdarank import lambda_gradients as lambda_gradients_of
 from peerrank.models.trees import TreeEnsemble
 from peerrank.operators import ndcg, scores, splits
+from peerrank.plans.metrics import split_sides
 from peerrank.plans.prepare import fit_dictionary, prepare_new_offers, prepare_offers
 from peerrank.session import work_dir
 from peerrank.sources.submission import read_submission, write_submission as write_file
@@ -105,6 +106,35 @@ def blend_and_submit(spark: SparkSession, folder: str, models=("model_a", "model
     return read_submission(spark, write_file(blended, out_dir or work_dir(spark, "submissions"), "ensemble"))
 
 
+def tune_blend_weights(spark: SparkSession, folder: str, models=("model_a", "model_b"), step: int = 10,
+                       out_dir: str | None = None) -> DataFrame:
+    """Mean NDCG@5 on the validation requests of every blend of two models, in steps of ``step`` percent.
+
+    All blends are ranked in one pass. Exactly one is the best: the highest mean to nine decimals, then the
+    most even weights, then the smaller first weight. ``ensemble.csv`` of the new offers is written with it.
+    """
+    _, offers = split_sides(spark, folder)
+    best = scores.best_scores(read_table(spark, folder, "offer_scores"), models)
+    both = best.groupBy(*scores.SCORE_KEY).agg(*[
+        F.max(F.when(F.col("model") == m, F.col("score"))).alias(f"_s{i}") for i, m in enumerate(models)])
+    share = F.col("weight_a_pct")
+    blended = (offers.join(both, list(scores.SCORE_KEY), "left")
+               .withColumn("weight_a_pct", F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(step))))
+               .withColumn("score", F.round((share * F.col("_s0") + (100 - share) * F.col("_s1")) / 100, 9)))
+    ranked = scores.positions(blended, extra_partition=("weight_a_pct",))
+    judged = ndcg.ndcg_by_request(ranked, config.NDCG_K, keys=("weight_a_pct",)).where("has_score")
+    column = f"mean_ndcg_at_{config.NDCG_K}"
+    means = ndcg.mean_ndcg(judged, f"ndcg_at_{config.NDCG_K}", keys=("weight_a_pct",)).withColumnRenamed("mean_ndcg", column)
+    # One row per blend, so the result is small whatever the size of the tables.
+    order = Window.orderBy(F.round(column, 9).desc_nulls_last(), F.abs(share - 50), share)
+    found = (spark.range(0, 101, step).select(F.col("id").cast("int").alias("weight_a_pct")).join(means, "weight_a_pct", "left")
+             .select("weight_a_pct", column, F.coalesce("n_requests", F.lit(0)).alias("n_requests"),
+                     (F.row_number().over(order) == 1).alias("is_best"))).collect()
+    chosen = next(r.weight_a_pct for r in found if r.is_best)
+    blend_and_submit(spark, folder, models, (chosen / 100, (100 - chosen) / 100), out_dir)
+    return spark.createDataFrame(found, f"weight_a_pct int, {column} double, n_requests long, is_best boolean")
+
+
 def lambda_gradients(spark: SparkSession, folder: str, model: str = "model_a") -> DataFrame:
     """One round of pairwise NDCG gradients with the stored scores as current scores."""
     offers = read_table(spark, folder, "loan_offers").dropDuplicates([KEY])

@@ -66,3 +66,16 @@ def test_gradients_sum_to_zero_and_match_numpy(spark, data_root):
     for oid, gv, hv in zip(pdf["offer_id"], g, h):
         assert spark_g[oid][0] == pytest.approx(gv, abs=1e-12)
         assert spark_g[oid][1] == pytest.approx(hv, abs=1e-12)
+
+
+def test_best_blend_is_written(spark, data_root, scratch_dir):
+    from peerrank.plans import submissions
+    from peerrank.sources.submission import read_submission
+
+    folder = f"{data_root}/sf0.001"
+    best, = submissions.tune_blend_weights(spark, folder, out_dir=f"{scratch_dir}/best").where("is_best").collect()
+    share = best.weight_a_pct / 100
+    want = submissions.blend_and_submit(spark, folder, weights=(share, 1 - share), out_dir=f"{scratch_dir}/same")
+    written = read_submission(spark, f"{scratch_dir}/best/ensemble.csv")
+    close = {(r.request_id, r.variant_no): r.score and round(r.score, 9) for r in want.collect()}
+    assert {(r.request_id, r.variant_no): r.score and round(r.score, 9) for r in written.collect()} == close
