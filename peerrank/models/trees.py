@@ -2,8 +2,11 @@
 
 A model is a set of binary trees. An inner node tests one feature column:
 a null or NaN value goes to the side ``missing_goes_left`` names, any other
-value goes left when it is below ``threshold``. A leaf adds its
+value goes left when it is below ``threshold`` or, where the node has
+``left_codes``, when it is one of these codes. A leaf adds its
 ``leaf_value`` to the score, and the score of a row is the sum over trees.
+``gain`` says how much a split lowered the training loss. Tables without
+these two columns can be read too.
 
 The node table has the columns of ``NODE_SCHEMA``. Trees are bounded by the
 model size, not the data, so they are collected once on the Spark driver,
@@ -32,6 +35,8 @@ NODE_SCHEMA = T.StructType([
     T.StructField("left_child", T.LongType(), True),
     T.StructField("right_child", T.LongType(), True),
     T.StructField("leaf_value", T.DoubleType(), True),
+    T.StructField("left_codes", T.ArrayType(T.IntegerType()), True),
+    T.StructField("gain", T.DoubleType(), True),
 ])
 
 
@@ -46,6 +51,9 @@ class Tree:
     right: np.ndarray
     value: np.ndarray
     depth: int
+    # For nodes that test codes: which go left. One row per node; the last column stands for all higher codes.
+    codes: np.ndarray | None = None
+    tests_codes: np.ndarray | None = None
 
     def apply(self, columns: np.ndarray) -> np.ndarray:
         """Leaf value reached by each row; ``columns`` is (n_features, n_rows)."""
@@ -61,7 +69,11 @@ class Tree:
             nd = node[inner]
             x = columns[f[inner], idx]
             missing = np.isnan(x)
-            go_left = np.where(missing, self.missing_left[nd], x < self.threshold[nd])
+            below = x < self.threshold[nd]
+            if self.codes is not None:
+                code = np.clip(np.where(missing, -1, x), -1, self.codes.shape[1] - 1).astype(np.int64)
+                below = np.where(self.tests_codes[nd], self.codes[nd, code], below)
+            go_left = np.where(missing, self.missing_left[nd], below)
             node[idx] = np.where(go_left, self.left[nd], self.right[nd])
         return self.value[node]
 
@@ -125,7 +137,7 @@ class TreeEnsemble:
         if missing:
             raise ValueError(f"model {self.name} needs columns: {', '.join(missing)}")
         spark = df.sparkSession
-        model = spark.sparkContext.broadcast(self._payload())
+        model = spark.sparkContext.broadcast(TreeEnsemble(self.name, self.features, self.trees, None))
         feats = self.features
         fcols = [f"_f{i}" for i in range(len(feats))]
         projected = df.select(*[F.col(c) for c in keep],
@@ -134,7 +146,7 @@ class TreeEnsemble:
                                   + [T.StructField(output, T.DoubleType(), False)])
 
         def run(batches):
-            ensemble = TreeEnsemble._from_payload(model.value)
+            ensemble = model.value
             for pdf in batches:
                 cols = (np.vstack([pdf[c].to_numpy(dtype=np.float64, na_value=np.nan)
                                    for c in fcols]) if fcols else np.zeros((0, len(pdf))))
@@ -144,28 +156,15 @@ class TreeEnsemble:
 
         return projected.mapInPandas(run, out_schema)
 
-    def _payload(self) -> dict:
-        return {"name": self.name, "features": self.features,
-                "nodes": self.nodes.to_dict(orient="list"), "meta": self.meta}
-
-    @staticmethod
-    def _from_payload(payload: dict) -> "TreeEnsemble":
-        return TreeEnsemble.from_nodes(pd.DataFrame(payload["nodes"]), payload["name"],
-                                       payload["meta"])
-
     def node_frame(self, spark: SparkSession) -> DataFrame:
-        pdf = self.nodes[[f.name for f in NODE_SCHEMA.fields]].copy()
-        records = [tuple(None if (isinstance(v, float) and np.isnan(v)) else v
-                         for v in row) for row in pdf.itertuples(index=False, name=None)]
-        clean = []
-        for r in records:
-            model, tree_id, node_id, feat, thr, mleft, lc, rc, leaf = r
-            clean.append((model, int(tree_id), int(node_id), feat,
-                          None if thr is None else float(thr),
-                          None if mleft is None else bool(mleft),
-                          None if lc is None else int(lc), None if rc is None else int(rc),
-                          None if leaf is None else float(leaf)))
-        return spark.createDataFrame(clean, NODE_SCHEMA)
+        def plain(value, kind):
+            if isinstance(value, (list, tuple, np.ndarray)):
+                return [int(v) for v in value]
+            return None if pd.isna(value) else kind(value)
+
+        kinds = (str, int, int, str, float, bool, int, int, float, list, float)
+        rows = self.nodes.reindex(columns=NODE_SCHEMA.names).itertuples(index=False, name=None)
+        return spark.createDataFrame([tuple(map(plain, row, kinds)) for row in rows], NODE_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Write the model under ``path``: nodes as Parquet, metadata as JSON text."""
@@ -207,6 +206,14 @@ def _build_tree(t: pd.DataFrame, fidx: dict) -> Tree:
     left = np.full(n, dead, dtype=np.int64)
     right = np.full(n, dead, dtype=np.int64)
     value = np.zeros(n)
+    sets = {i: np.asarray(c, dtype=np.int64) for i, c in enumerate(t.get("left_codes", ()))
+            if isinstance(c, (list, np.ndarray))}
+    codes = tests_codes = None
+    if sets:
+        codes = np.zeros((n, max((int(c.max(initial=0)) for c in sets.values())) + 2), dtype=bool)
+        tests_codes = np.zeros(n, dtype=bool)
+        for i, c in sets.items():
+            codes[i, c], tests_codes[i] = True, True
 
     def child(v):
         return dead if v is None or pd.isna(v) else pos.get(int(v), dead)
@@ -227,8 +234,10 @@ def _build_tree(t: pd.DataFrame, fidx: dict) -> Tree:
         feature, threshold, missing_left, value = (a[order] for a in
                                                    (feature, threshold, missing_left, value))
         left, right = remap[left[order]], remap[right[order]]
+        if sets:
+            codes, tests_codes = codes[order], tests_codes[order]
     depth = _depth(feature, left, right)
-    return Tree(feature, threshold, missing_left, left, right, value, depth)
+    return Tree(feature, threshold, missing_left, left, right, value, depth, codes, tests_codes)
 
 
 def _depth(feature, left, right) -> int:

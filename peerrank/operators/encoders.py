@@ -59,10 +59,9 @@ class CategoryDictionary:
         self.table.write.mode("errorifexists").parquet(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CategoryDictionary":
-        table = spark.read.schema(DICTIONARY_SCHEMA).parquet(path)
-        cols = tuple(r[0] for r in table.select("column_name").distinct().collect())
-        return cls(table, cols)
+    def load(cls, spark: SparkSession, path: str, columns) -> "CategoryDictionary":
+        """A saved dictionary of ``columns``; one without any value has no rows and encodes as null."""
+        return cls(spark.read.schema(DICTIONARY_SCHEMA).parquet(path), tuple(columns))
 
     def encode(self, df: DataFrame, columns=None) -> DataFrame:
         """Replace each category column by its integer code."""
