@@ -1,13 +1,16 @@
 """Tree scoring against a plain walk, storage round trips, booster determinism and resume."""
 
+import itertools
 import os
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from peerrank.config import DEPTHWISE, LEAF_CAPPED
+from peerrank.config import CATEGORY_COLUMNS, DEPTHWISE, LEAF_CAPPED
+from peerrank.models.binning import fit_bins
 from peerrank.models.booster import LambdaMART
+from peerrank.models.growth import UNIT, best_splits
 from peerrank.models.trees import TreeEnsemble
 from peerrank.operators import ndcg, splits
 from peerrank.plans import metrics, submissions, training
@@ -69,27 +72,108 @@ def small_fit(spark, data_root):
     return folder, data, train, val
 
 
-def test_booster_is_deterministic_and_resumes(spark, small_fit, scratch_dir):
+def _same_trees(a, b):
+    pd.testing.assert_frame_equal(a.model.nodes, b.model.nodes)
+    assert a.curve["ndcg"].tolist() == b.curve["ndcg"].tolist()
+
+
+def test_booster_resumes_with_the_same_trees(spark, small_fit, scratch_dir):
     _, data, train, val = small_fit
     preset = DEPTHWISE.with_(rounds=6, max_depth=3)
-    whole = LambdaMART(preset, data.features, materialize_every=4).fit(
-        train, val, f"{scratch_dir}/a")
-    first = LambdaMART(preset.with_(rounds=3), data.features).fit(train, val, f"{scratch_dir}/b")
-    assert first.rounds_run == 3
-    resumed = LambdaMART(preset, data.features).fit(train, val, f"{scratch_dir}/b")
-    assert resumed.rounds_run == 6
-    pd.testing.assert_frame_equal(whole.model.nodes, resumed.model.nodes)
-    assert whole.curve["ndcg"].tolist() == pytest.approx(resumed.curve["ndcg"].tolist())
 
+    def fit(preset, name):
+        booster = LambdaMART(preset, data.features, categories=CATEGORY_COLUMNS, refresh_every=4)
+        return booster.fit(train, val, f"{scratch_dir}/{name}")
 
-def test_short_leaf_capped_fit_beats_variant_order(spark, small_fit, scratch_dir):
-    _, data, train, val = small_fit
-    preset = LEAF_CAPPED.with_(rounds=30, patience=None)
-    fit = LambdaMART(preset, data.features).fit(train, val, f"{scratch_dir}/c")
-    scored = fit.model.score(val, keep=["offer_id", "request_id", "variant_no", "is_deal"])
-    model_ndcg = ndcg.rank_and_score(scored, 5).first()["mean_ndcg"]
-    variant = metrics.variant_order_baseline(val).first()[0]
-    assert model_ndcg > variant
-    assert model_ndcg == pytest.approx(fit.curve["ndcg"].iloc[-1], abs=1e-9)
-    leaves = fit.model.nodes[fit.model.nodes["feature"].isna()].groupby("tree_id").size()
-    assert leaves.max() <= 115
+    whole = fit(preset, "a")
+    assert fit(preset.with_(rounds=3), "b").rounds_run == 3
+    resumed = fit(preset, "b")
+    assert resumed.rounds_run == 6
+    _same_trees(whole, resumed)
+    assert not [name for name in os.listdir(f"{scratch_dir}/a") if name.startswith("blocks")]
+
+
+def _lists(spark, n_requests=400):
+    """Requests of five offers made up for these tests; the deal is the offer whose code is 1, 4 or 6."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for request in range(n_requests):
+        codes = [int(rng.choice([1, 4, 6])), *rng.choice([0, 2, 3, 5, 7], 4).tolist()]
+        for variant, place in enumerate(rng.permutation(5)):
+            amount = None if rng.random() < 0.1 else float(rng.normal())
+            rows.append((request * 10 + variant, request, variant, codes[place], amount, int(place == 0)))
+    return spark.createDataFrame(rows, "offer_id long, request_id long, variant_no int, kind int, amount double, is_deal int")
+
+
+def test_trees_do_not_depend_on_how_rows_are_spread(spark, scratch_dir):
+    offers = _lists(spark)
+    preset = LEAF_CAPPED.with_(rounds=3, max_depth=4, patience=None, column_share=1.0)
+    edges = fit_bins(offers, ["amount", "variant_no", "kind"])
+    # 2000 rows in one block, then in several blocks and partitions.
+    fits = [LambdaMART(preset, edges.features, block_rows=n).fit(offers, offers, f"{scratch_dir}/{n}", edges)
+            for n in (5000, 300, 7)]
+    _same_trees(fits[0], fits[1])
+    _same_trees(fits[0], fits[2])
+
+
+def test_one_split_separates_unordered_codes(spark, scratch_dir):
+    offers = _lists(spark)
+    preset = LEAF_CAPPED.with_(rounds=1, max_depth=1, patience=None, column_share=1.0, row_share=1.0)
+    fit = LambdaMART(preset, ["amount", "kind"], categories=["kind"]).fit(offers, offers, f"{scratch_dir}/fit")
+    root = fit.model.nodes.iloc[0]
+    assert (root["feature"], sorted(root["left_codes"])) in [("kind", [1, 4, 6]), ("kind", [0, 2, 3, 5, 7])]
+    assert fit.curve["ndcg"].tolist() == [1.0]
+    fit.model.save(spark, f"{scratch_dir}/model")
+    loaded = TreeEnsemble.load(spark, f"{scratch_dir}/model")
+    unseen = spark.createDataFrame([(9, 99, 0, None, 0.0, 0), (10, 99, 1, 50, 0.0, 0)], offers.schema)
+    both = [{r.offer_id: r.score for r in m.score(offers.unionAll(unseen), keep=["offer_id"]).collect()}
+            for m in (fit.model, loaded)]
+    assert both[0] == both[1]
+    ranked = loaded.score(offers, keep=["offer_id", "request_id", "variant_no", "is_deal"])
+    assert ndcg.rank_and_score(ranked, 5).first()["mean_ndcg"] == 1.0
+
+
+def test_best_split_equals_trying_all_of_them():
+    rng = np.random.default_rng(3)
+    preset = LEAF_CAPPED.with_(min_child_rows=3)
+    bins, grad, hess = rng.integers(0, 6, (2, 60)), rng.normal(size=60), rng.random(60) + 0.1
+    hist = np.zeros((3, 1, 2, 6), dtype=np.int64)
+    for f in range(2):
+        for i, values in enumerate((np.rint(grad * UNIT), np.rint(hess * UNIT), np.ones(60))):
+            hist[i, 0, f] = np.bincount(bins[f], values, 6)
+
+    def strength(rows):
+        return max(abs(grad[rows].sum()) - preset.l1, 0) ** 2 / (hess[rows].sum() + preset.l2)
+
+    # Feature 0 is a number with bins 0 to 4, feature 1 a category with these codes; 5 stands for missing.
+    sides = [(0, {*range(t), *m}) for t in range(1, 5) for m in ((), (5,))]
+    sides += [(1, set(c)) for n in range(1, 6) for c in itertools.combinations(range(6), n)]
+    gains = []
+    for f, side in sides:
+        left = np.isin(bins[f], list(side))
+        if min(left.sum(), (~left).sum()) >= 3:
+            gains.append(strength(left) + strength(~left) - strength(slice(None)))
+    found = best_splits(hist, np.array([4, 4]), np.array([False, True]), preset)
+    assert found.gain[0] == pytest.approx(max(gains), rel=1e-6)
+
+
+def test_short_fit_beats_both_baselines_and_scores_from_its_folder(spark, small_fit, scratch_dir):
+    folder, data, _, val = small_fit
+    preset = LEAF_CAPPED.with_(rounds=40, learning_rate=0.1, patience=None)
+    both = training.submit_with_trained_ranker(spark, folder, f"{scratch_dir}/ranker", f"{scratch_dir}/out", preset)
+    assert both.where("score IS NULL OR score <> training_run_score OR training_run_score IS NULL").count() == 0
+    keys = read_table(spark, folder, "new_offers").select("request_id", "variant_no").distinct()
+    assert both.count() == keys.count()
+    report = spark.read.parquet(f"{scratch_dir}/ranker/report").first()
+    assert report.ndcg_at_5 > metrics.variant_order_baseline(val).first()[0]
+    assert report.ndcg_at_5 > metrics.lowest_rate_baseline(val).first()[0]
+    assert report.fit_seconds > 0 and report.eval_seconds > 0
+    curve = training.validation_curve(spark, folder, preset).collect()
+    assert [r["round"] for r in curve] == list(range(1, 41)) and sum(r.is_best for r in curve) == 1
+    assert curve[-1].ndcg_at_5 == pytest.approx(report.ndcg_at_5, abs=1e-9)
+    model = TreeEnsemble.load(spark, f"{scratch_dir}/ranker")
+    assert model.nodes[model.nodes["feature"].isna()].groupby("tree_id").size().max() <= 115
+    used = training.feature_importance(spark, folder, preset).collect()
+    assert [r.feature for r in used] == data.features
+    assert sum(r.split_count for r in used) == model.nodes["feature"].notna().sum()
+    assert all((r.split_count > 0) == (r.total_gain > 0) for r in used)
