@@ -31,6 +31,7 @@ from peerrank.operators.peer_features import (
 from peerrank.plans.prepare import (
     cross_features,
     fit_dictionary,
+    model_features,
     numeric_offers,
     request_features,
 )
@@ -218,3 +219,9 @@ def prepared_offers(spark: SparkSession, folder: str) -> DataFrame:
 
     train = _offers(spark, folder)
     return prepare_offers(train, fit_dictionary(train))
+
+
+def select_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared training offers as the ranker reads them: the offer's id and the model's features only."""
+    prepared = prepared_offers(spark, folder)
+    return prepared.select(config.OFFER_KEY, *model_features(prepared))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peerrank import config
 from peerrank.functions.amounts import in_millions, log_millions
 from peerrank.functions.numeric import cast_numeric as cast_numeric_columns
-from peerrank.operators import joins, profiling
+from peerrank.operators import drift, joins, profiling
 from peerrank.operators.encoders import distinct_values as category_values
 from peerrank.plans.prepare import numeric_offers
 from peerrank.sources.tables import read_table
@@ -162,3 +162,11 @@ def profile_inputs(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:] + [thr, hist, box_long, cats, flags]:
         out = out.unionByName(p)
     return out
+
+
+def offer_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column that the ranker reads from the new offers has moved from the training offers."""
+    training, new = (cast_numeric_columns(read_table(spark, folder, name).dropDuplicates([config.OFFER_KEY]),
+                                          config.NUMERIC_TEXT_COLUMNS) for name in ("loan_offers", "new_offers"))
+    skipped = {*config.DROP_FROM_MODEL, *config.CATEGORY_COLUMNS, config.LABEL}
+    return drift.column_drift(training, new, [c for c in training.columns if c not in skipped], config.CATEGORY_COLUMNS)
