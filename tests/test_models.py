@@ -177,3 +177,16 @@ def test_short_fit_beats_both_baselines_and_scores_from_its_folder(spark, small_
     assert [r.feature for r in used] == data.features
     assert sum(r.split_count for r in used) == model.nodes["feature"].notna().sum()
     assert all((r.split_count > 0) == (r.total_gain > 0) for r in used)
+
+
+def test_folds_and_blend_with_short_fits(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    short = LEAF_CAPPED.with_(rounds=2, patience=None)
+    folds = training.cross_validate_ranker(spark, folder, 3, short).collect()
+    assert [r.fold for r in folds] == [0, 1, 2]
+    offers = read_table(spark, folder, "loan_offers")
+    assert sum(r.n_requests for r in folds) == offers.where("is_deal = 1").select("request_id").distinct().count()
+    presets = (short, DEPTHWISE.with_(rounds=2, min_child_hessian=1.0))
+    blended = training.train_models_and_blend(spark, folder, None, scratch_dir, presets)
+    keys = read_table(spark, folder, "new_offers").select("request_id", "variant_no").distinct()
+    assert blended.where("score IS NOT NULL").count() == keys.count()
