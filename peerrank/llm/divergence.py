@@ -8,11 +8,12 @@ strings of the report are joined back last.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,44 +27,67 @@ MOST_TERMS = 10
 UNIT = 1_000_000_000
 #: Terms whose shares are compared in one piece.
 BLOCK_TERMS = 4096
-#: Distinct terms counted in a task before they are passed on.
-COUNTED_TERMS = 400_000
+#: Terms of sources that a task counts before it passes them on.
+COUNTED_TERMS = 1_500_000
 
 #: UTF-8 bytes of terms: A-Z in lower case, a-z and everything beyond ASCII as they are, all else blank.
 TERM_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
+def words_of(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The terms of binary texts and, for each, the place of its text."""
+    texts = texts.cast(pa.binary())
+    _, offsets, data = texts.buffers()
+    blanked = pa.py_buffer((data.to_pybytes() if data else b"").translate(TERM_BYTES))
+    words = pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), offsets, blanked, offset=texts.offset))
+    real = pc.greater(pc.binary_length(words.flatten()), 0)
+    return words.flatten().filter(real), pc.list_parent_indices(words).filter(real)
+
+
+def merged(tables: list[pa.Table]) -> pa.Table:
+    """Counts of several tables added up."""
+    found = pa.concat_tables(tables).group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+    return found.rename_columns({"n_sum": "n", "docs_sum": "docs"}).select(["lang", "source", "term", "n", "docs"])
+
+
+def batch_counts(batch: pa.RecordBatch) -> pa.Table:
+    """(lang, source, term, n, docs) of a batch of documents, and an empty term for each lang and source."""
+    words, doc = words_of(batch.column("text"))
+    words = words.dictionary_encode()
+    within = pa.table({"doc": doc, "code": words.indices}).group_by(["doc", "code"], use_threads=False).aggregate([([], "count_all")])
+    groups = pa.table({"lang": batch.column("lang"), "source": batch.column("source")})
+    places = groups.take(within["doc"])
+    none = pa.array(np.zeros(len(groups), np.int64))
+    return merged([
+        places.append_column("term", pc.take(words.dictionary, within["code"])).append_column("n", within["count_all"])
+        .append_column("docs", pa.array(np.ones(len(places), np.int64))),
+        groups.append_column("term", pa.array([""] * len(groups), pa.string())).append_column("n", none).append_column("docs", none)])
+
+
 def count_terms(docs: DataFrame, text_col: str, lang_col: str, source_col: str) -> DataFrame:
     """(lang, source, term, n, docs) as each task counted them; an empty term stands for the group itself."""
 
     def count(batches):
-        times: dict[tuple, Counter] = {}
-        within: dict[tuple, Counter] = {}
-
-        def flush():
-            rows = [(*group, term.decode("utf-8", "replace"), n, within[group][term])
-                    for group, found in times.items() for term, n in found.items()]
-            times.clear()
-            within.clear()
-            return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "docs"])
-
-        held = 0
-        for pdf in batches:
-            for lang, source, text in zip(pdf["lang"], pdf["source"], pdf["text"]):
-                terms = (text or b"").translate(TERM_BYTES).split()
-                found = times.setdefault((lang, source), Counter({b"": 0}))
-                held -= len(found)
-                found.update(terms)
-                held += len(found)
-                within.setdefault((lang, source), Counter()).update(set(terms))
-                if held > COUNTED_TERMS:
-                    yield flush()
-                    held = 0
-        yield flush()
+        held: list[pa.Table] = []
+        for batch in batches:
+            held.append(batch_counts(batch))
+            if sum(map(len, held)) > COUNTED_TERMS:
+                held = [merged(held)]
+                if len(held[0]) > COUNTED_TERMS // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from merged(held).to_batches()
 
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("")).alias("lang"), F.coalesce(F.col(source_col), F.lit("")).alias("source"),
-                        F.col(text_col).cast("binary").alias("text"))
-    return texts.mapInPandas(count, "lang string, source string, term string, n long, docs long")
+                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    return texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
+
+
+def with_language(counts: DataFrame, least_docs: int) -> DataFrame:
+    """Counts per source with those of the language, ``lang_n``, of terms that occur in enough documents of it."""
+    term = Window.partitionBy("lang", "key", "part")
+    return (counts.withColumn("lang_n", F.sum("n").over(term)).withColumn("lang_docs", F.sum("docs").over(term))
+            .where(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs"))
 
 
 def share(n: Column | str, total: Column | str, kept: Column | str) -> Column:
@@ -116,21 +140,22 @@ def audit_sources(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """
     counted = saved(count_terms(docs, text_col, lang_col, source_col).withColumn("key", digest(F.col("term"))))
     terms = counted.where("term <> ''")
-    frequent = terms.groupBy("lang", "key").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).select("lang", "key")
+    sums = F.sum("n").alias("n"), F.sum("docs").alias("docs")
+    # One shuffle of digests serves the sums of the sources and those of the language. The part tells terms of one
+    # digest apart; it is empty for all others.
+    counts = saved(with_language(
+        terms.select("lang", "source", "key", "n", "docs").repartition("lang", "key")
+        .groupBy("lang", "source", "key").agg(*sums).withColumn("part", F.lit("")), least_docs))
+    # Stored, the kept digests have a known size: Spark sends them to the strings where that is small.
+    frequent = saved(counts.select("lang", "key").distinct())
     names = saved(terms.select("lang", "key", "term").join(frequent, ["lang", "key"])
                   .groupBy("lang", "key").agg(F.min("term").alias("least"), F.max("term").alias("greatest")))
-    # The part tells terms of one digest apart; it is empty for all others.
-    shared = names.where("least <> greatest").select("lang", "key", F.lit(True).alias("shared"))
-    counts = saved(terms.select("lang", "source", "key", "n", "docs").join(shared, ["lang", "key"], "left_anti")
-                   .join(names.select("lang", "key"), ["lang", "key"], "left_semi")
-                   .groupBy("lang", "source", "key").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).withColumn("part", F.lit(""))
-                   .unionByName(terms.join(shared, ["lang", "key"], "left_semi").groupBy("lang", "source", "key", F.col("term").alias("part"))
-                                .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))))
-    kept = saved(counts.groupBy("lang", "key", "part").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-                 .where(F.col("docs") >= least_docs).drop("docs"))
-    used = counts.drop("docs").join(kept, ["lang", "key", "part"])
-
-    langs = kept.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("kept"))
+    shared = saved(names.where("least <> greatest").select("lang", "key"))
+    told_apart = saved(with_language(terms.join(shared, ["lang", "key"], "left_semi")
+                                     .groupBy("lang", "source", "key", F.col("term").alias("part")).agg(*sums), least_docs))
+    used = counts.join(shared, ["lang", "key"], "left_anti").unionByName(told_apart)
+
+    langs = used.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.countDistinct("key", "part").alias("kept"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = saved(counted.where("term = ''").select("lang", "source").distinct()
                    .join(langs, "lang", "left").join(totals, ["lang", "source"], "left").na.fill(0)
