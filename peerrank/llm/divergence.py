@@ -65,7 +65,13 @@ def batch_counts(batch: pa.RecordBatch) -> pa.Table:
 
 
 def count_terms(docs: DataFrame, text_col: str, lang_col: str, source_col: str) -> DataFrame:
-    """(lang, source, term, n, docs) as each task counted them; an empty term stands for the group itself."""
+    """(lang, term, docs, sources, n) as each task counted them: the documents of the language that hold a term, and
+    how often each source uses it. An empty term names the sources alone."""
+
+    def by_term(tables):
+        found = merged(tables).group_by(["lang", "term"], use_threads=False).aggregate([("docs", "sum"), ("source", "list"), ("n", "list")])
+        names = {"docs_sum": "docs", "source_list": "sources", "n_list": "n"}
+        return found.rename_columns(names).select(["lang", "term", "docs", "sources", "n"]).to_batches()
 
     def count(batches):
         held: list[pa.Table] = []
@@ -74,20 +80,19 @@ def count_terms(docs: DataFrame, text_col: str, lang_col: str, source_col: str)
             if sum(map(len, held)) > COUNTED_TERMS:
                 held = [merged(held)]
                 if len(held[0]) > COUNTED_TERMS // 2:
-                    yield from held.pop().to_batches()
+                    yield from by_term([held.pop()])
         if held:
-            yield from merged(held).to_batches()
+            yield from by_term(held)
 
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("")).alias("lang"), F.coalesce(F.col(source_col), F.lit("")).alias("source"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
+    return texts.mapInArrow(count, "lang string, term string, docs long, sources array<string>, n array<long>")
 
 
-def with_language(counts: DataFrame, least_docs: int) -> DataFrame:
-    """Counts per source with those of the language, ``lang_n``, of terms that occur in enough documents of it."""
-    term = Window.partitionBy("lang", "key", "part")
-    return (counts.withColumn("lang_n", F.sum("n").over(term)).withColumn("lang_docs", F.sum("docs").over(term))
-            .where(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs"))
+def uses(terms: DataFrame, *keys: str) -> DataFrame:
+    """(keys, source, n): how often each source uses each term."""
+    each = terms.select(*keys, F.explode(F.arrays_zip("sources", "n")).alias("use"))
+    return each.groupBy(*keys, F.col("use.sources").alias("source")).agg(F.sum("use.n").alias("n"))
 
 
 def share(n: Column | str, total: Column | str, kept: Column | str) -> Column:
@@ -140,27 +145,24 @@ def audit_sources(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """
     counted = saved(count_terms(docs, text_col, lang_col, source_col).withColumn("key", digest(F.col("term"))))
     terms = counted.where("term <> ''")
-    sums = F.sum("n").alias("n"), F.sum("docs").alias("docs")
-    # One shuffle of digests serves the sums of the sources and those of the language. The part tells terms of one
-    # digest apart; it is empty for all others.
-    counts = saved(with_language(
-        terms.select("lang", "source", "key", "n", "docs").repartition("lang", "key")
-        .groupBy("lang", "source", "key").agg(*sums).withColumn("part", F.lit("")), least_docs))
-    # Stored, the kept digests have a known size: Spark sends them to the strings where that is small.
-    frequent = saved(counts.select("lang", "key").distinct())
-    names = saved(terms.select("lang", "key", "term").join(frequent, ["lang", "key"])
-                  .groupBy("lang", "key").agg(F.min("term").alias("least"), F.max("term").alias("greatest")))
+    # Stored, the kept digests have a known size: Spark sends them to the counts where that is small.
+    frequent = saved(terms.groupBy("lang", "key").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).select("lang", "key"))
+    terms = terms.join(frequent, ["lang", "key"])
+    names = saved(terms.groupBy("lang", "key").agg(F.min("term").alias("least"), F.max("term").alias("greatest")))
     shared = saved(names.where("least <> greatest").select("lang", "key"))
-    told_apart = saved(with_language(terms.join(shared, ["lang", "key"], "left_semi")
-                                     .groupBy("lang", "source", "key", F.col("term").alias("part")).agg(*sums), least_docs))
-    used = counts.join(shared, ["lang", "key"], "left_anti").unionByName(told_apart)
-
-    langs = used.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.countDistinct("key", "part").alias("kept"))
+    # The part tells terms of one digest apart; it is empty for all others.
+    apart = terms.join(shared, ["lang", "key"], "left_semi").withColumn("part", F.col("term"))
+    enough = apart.groupBy("lang", "key", "part").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).drop("docs")
+    used = saved(uses(terms.join(shared, ["lang", "key"], "left_anti"), "lang", "key").withColumn("part", F.lit(""))
+                 .unionByName(uses(apart, "lang", "key", "part").join(enough, ["lang", "key", "part"])))
+    of_lang = used.groupBy("lang", "key", "part").agg(F.sum("n").alias("lang_n"))
+
+    langs = of_lang.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("kept"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = saved(counted.where("term = ''").select("lang", "source").distinct()
+    groups = saved(counted.where("term = ''").select("lang", F.explode("sources").alias("source")).distinct()
                    .join(langs, "lang", "left").join(totals, ["lang", "source"], "left").na.fill(0)
                    .withColumn("p0", F.when(F.col("kept") > 0, share(F.lit(0), "total", "kept")).otherwise(1)))
-    shares = saved(used.join(groups, ["lang", "source"]).select(
+    shares = saved(used.join(of_lang, ["lang", "key", "part"]).join(groups, ["lang", "source"]).select(
         "lang", "source", "key", "part", share("n", "total", "kept").alias("p"), share("lang_n", "lang_total", "kept").alias("q")))
 
     pairs = pair_distances(shares, groups)
