@@ -17,6 +17,7 @@ feature columns a model uses leave the JVM.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -55,8 +56,11 @@ class Tree:
     codes: np.ndarray | None = None
     tests_codes: np.ndarray | None = None
 
-    def apply(self, columns: np.ndarray) -> np.ndarray:
-        """Leaf value reached by each row; ``columns`` is (n_features, n_rows)."""
+    def steps(self, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The walks level by level: rows that take a step, the nodes they leave and those they enter.
+
+        ``columns`` is (n_features, n_rows).
+        """
         n = columns.shape[1]
         node = np.zeros(n, dtype=np.int64)
         rows = np.arange(n)
@@ -75,6 +79,13 @@ class Tree:
                 below = np.where(self.tests_codes[nd], self.codes[nd, code], below)
             go_left = np.where(missing, self.missing_left[nd], below)
             node[idx] = np.where(go_left, self.left[nd], self.right[nd])
+            yield idx, nd, node[idx]
+
+    def apply(self, columns: np.ndarray) -> np.ndarray:
+        """Leaf value reached by each row."""
+        node = np.zeros(columns.shape[1], dtype=np.int64)
+        for rows, _, entered in self.steps(columns):
+            node[rows] = entered
         return self.value[node]
 
 

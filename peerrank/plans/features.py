@@ -28,6 +28,7 @@ from peerrank.operators.peer_features import (
     application_summary,
     peer_features,
 )
+from peerrank.operators.screening import screen
 from peerrank.plans.prepare import (
     cross_features,
     fit_dictionary,
@@ -225,3 +226,9 @@ def select_features(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared training offers as the ranker reads them: the offer's id and the model's features only."""
     prepared = prepared_offers(spark, folder)
     return prepared.select(config.OFFER_KEY, *model_features(prepared))
+
+
+def screen_features(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each feature of the ranker alone orders the offers of a request, highest and lowest first."""
+    prepared = prepared_offers(spark, folder)
+    return screen(prepared, model_features(prepared))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerrank import config
+from peerrank.models.attribution import contributions
 from peerrank.models.lambdarank import lambda_gradients as lambda_gradients_of
 from peerrank.models.trees import TreeEnsemble
 from peerrank.operators import ndcg, scores, splits
@@ -42,6 +43,14 @@ def score_with_saved_trees(spark: SparkSession, folder: str, name: str = "ranker
     return model.score(prepared_new_offers(spark, folder), keep=[KEY, "request_id", "variant_no"])
 
 
+def explain_scores(spark: SparkSession, folder: str, name: str = "ranker_v1") -> DataFrame:
+    """What each feature contributes to each new offer's score, measured against the training offers."""
+    trained_on = _checked(spark, folder, "loan_offers")
+    dictionary = fit_dictionary(trained_on)
+    new = prepare_new_offers(_checked(spark, folder, "new_offers"), dictionary)
+    return contributions(saved_model(spark, folder, name), prepare_offers(trained_on, dictionary), new, KEY)
+
+
 def model_roundtrip(spark: SparkSession, folder: str, name: str = "ranker_v1",
                     path: str | None = None) -> DataFrame:
     """Scores of the model before and after a save and load by path."""
