@@ -47,8 +47,9 @@ FORMAT_RULES = (
     Rule("chat", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("payment", r"[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("url_login", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+"),
+    # Only the start of a run of scheme characters is tried, so that long runs are read once.
+    Rule("url_login", r"(?<![a-z0-9+.-])[a-z0-9+.-]++://[^\s/:@]+:[^\s/:@]+@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 SPANS = "array<struct<kind:string,start:int,end:int>>"

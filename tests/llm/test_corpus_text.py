@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -235,3 +236,11 @@ def test_digests_of_ids_and_text(spark, data_root):
         assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+
+
+def test_long_runs_are_read_once():
+    # The login is made up for the test.
+    text = "z" * 1_000_000 + " ftp+x://user:pass@host " + "b.c" * 300_000
+    began = time.perf_counter()
+    assert secret_scan.find_secrets([text]) == [[("url_login", 1_000_001, 1_000_019)]]
+    assert time.perf_counter() - began < 5
