@@ -58,6 +58,31 @@ def test_repeated_rows_count_as_members_but_give_one_row(spark):
     assert got[2]["delta_rate_vs_app_mean"] == pytest.approx(20 - 40 / 3)
 
 
+def _members(spark):
+    rows = [(o, o % 3, float(o * 7 % 4) if o % 5 else None, float(o % 2), 12 + o % 3, float(o % 6), 1.0, o % 4)
+            for o in range(40) if o % 3 or o < 10]
+    return spark.createDataFrame(
+        rows + rows[:3], "offer_id long, app_id long, rate double, limit double, term int, eva double, "
+                         "ncl double, variant_no int")
+
+
+def test_large_groups_compare_as_small_ones(spark):
+    def features(large_group):
+        found = peer_features(_members(spark), large_group=large_group)
+        return found.select(*[F.round(c, 9).alias(c) for c in sorted(found.columns)]).orderBy("offer_id").collect()
+
+    whole = features(100)
+    assert len(whole) == 30
+    # With a bound of 10 rows there are groups of both kinds.
+    assert features(10) == whole
+    assert features(0) == whole
+
+
+def test_rows_of_small_groups_are_shuffled_once(spark):
+    plan = peer_features(_members(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 NDCG_LISTS = [([1], 1.0), ([0, 1, 0], 0.630930), ([0, 0, 0, 0, 1], 0.386853),
               ([0, 0, 0, 0, 0, 1], 0.0), ([1, 0, 1], 0.919721), ([0, 0, 0], None)]
 
