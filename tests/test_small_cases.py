@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peerrank.functions.calendar import calendar_columns, parse_date
 from peerrank.functions.numeric import parse_number, unreadable_counts
-from peerrank.operators import ndcg, scores
+from peerrank.operators import ndcg, profiling, scores
 from peerrank.operators.peer_features import peer_features
 from peerrank.operators.scores import blend_weights
 
@@ -83,6 +83,15 @@ def test_rows_of_small_groups_are_shuffled_once(spark):
     assert plan.count("Exchange ") == 1
 
 
+def test_profile_counts_distinct_values_in_narrow_rows(spark):
+    rows = [(1, 0.0, "a", None), (2, -0.0, "", None), (2, math.nan, "a", None), (None, None, None, None)]
+    found = profiling.profile_columns(spark.createDataFrame(rows, "n long, x double, t string, u string"))
+    assert [tuple(r) for r in found.collect()] == [
+        ("n", "bigint", 1, 2), ("x", "double", 2, 1), ("t", "string", 1, 2), ("u", "string", 4, 0)]
+    # Expand would repeat the whole row for each column.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 NDCG_LISTS = [([1], 1.0), ([0, 1, 0], 0.630930), ([0, 0, 0, 0, 1], 0.386853),
               ([0, 0, 0, 0, 0, 1], 0.0), ([1, 0, 1], 0.919721), ([0, 0, 0], None)]
 
