@@ -7,7 +7,7 @@ offer id; group statistics count every input row, repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from peerrank import config
@@ -21,6 +21,7 @@ from peerrank.operators.peer_features import (
     DELTA_COLUMNS,
     DENSE_RANKS,
     GAP_COLUMNS,
+    LARGE_GROUP,
     PCT_RANKS,
     RATIO_COLUMNS,
     TO_BEST_COLUMNS,
@@ -28,12 +29,13 @@ from peerrank.operators.peer_features import (
     application_summary,
     peer_features,
 )
-from peerrank.operators.screening import screen
+from peerrank.operators.screening import mean_gains, request_gains
 from peerrank.plans.prepare import (
     cross_features,
     fit_dictionary,
     model_features,
     numeric_offers,
+    prepare_offers,
     request_features,
 )
 from peerrank.sources.tables import check_required, load_tables, read_table
@@ -216,8 +218,6 @@ def unseen_test_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepared_offers(spark: SparkSession, folder: str) -> DataFrame:
     """The training offers as the ranker sees them: parsed, 44 derived columns, encoded."""
-    from peerrank.plans.prepare import prepare_offers
-
     train = _offers(spark, folder)
     return prepare_offers(train, fit_dictionary(train))
 
@@ -228,7 +228,35 @@ def select_features(spark: SparkSession, folder: str) -> DataFrame:
     return prepared.select(config.OFFER_KEY, *model_features(prepared))
 
 
+def _applications_apart(offers: DataFrame, most: int = 10_000) -> Column:
+    """Whether an offer's application is too large for one task or shares a request with another application.
+
+    That holds for all offers if more than ``most`` requests are shared.
+    """
+    app, request = F.col(config.APP_KEY), F.col(config.REQUEST_KEY)
+    known = F.count(app)
+    shared = offers.where(request.isNotNull()).groupBy(request).agg(
+        ((F.min(app) != F.max(app)) | ((known > 0) & (known < F.count("*")))).alias("shared")).where("shared").limit(most + 1).collect()
+    if len(shared) > most:
+        return F.lit(True)
+    apps = offers.groupBy(app).agg(
+        F.count("*").alias("n"), F.max(request.isNull() | request.isin([r[0] for r in shared])).alias("shares"))
+    found = apps.where((F.col("n") > LARGE_GROUP) | F.col("shares")).limit(most + 1).collect()
+    return F.lit(True) if len(found) > most else app.isNull() | app.isin([r[0] for r in found])
+
+
 def screen_features(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each feature of the ranker alone orders the offers of a request, highest and lowest first."""
-    prepared = prepared_offers(spark, folder)
-    return screen(prepared, model_features(prepared))
+    """How well each feature of the ranker alone orders the offers of a request, highest and lowest first.
+
+    Preparation deals the offers out by application, and most requests lie in one, so they are compared there.
+    Only the rest is dealt out again by request.
+    """
+    train = _offers(spark, folder)
+    dictionary = fit_dictionary(train)
+    apart = _applications_apart(train)
+    gains = []
+    for rows, dealt_by in ((train.where(~apart), (config.APP_KEY,)), (train.where(apart), ())):
+        prepared = prepare_offers(rows, dictionary)
+        features = model_features(prepared)
+        gains.append(request_gains(prepared, features, dealt_by=dealt_by))
+    return mean_gains(gains[0].unionByName(gains[1]), features)

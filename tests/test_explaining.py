@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from peerrank.models.attribution import BASE, contributions
 from peerrank.models.trees import NODE_SCHEMA, TreeEnsemble
-from peerrank.operators.screening import screen
+from peerrank.operators.screening import request_gains, screen
 from peerrank.plans import features, metrics, submissions
+from peerrank.plans.prepare import model_features
 
 
 def plain_mean(offers: pd.DataFrame, column: str, high: bool) -> float:
@@ -49,6 +50,28 @@ def test_lowest_rate_first_is_the_baseline(spark, data_root, tables):
     assert found["rate"].low_first_ndcg_at_5 == pytest.approx(next(v for k, v in baseline.items() if "ndcg" in k))
 
 
+def test_requests_are_compared_where_their_offers_are(spark):
+    offers = spark.range(100).selectExpr("id as offer_id", "id % 20 as request_id", "id % 4 as app_id", "1 as variant_no",
+                                         "int(id < 20) as is_deal", "double(id) as a").repartition(4, "app_id")
+    plan = request_gains(offers, ["a"], dealt_by=("app_id",))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("large_group", [100_000, 50])
+def test_screening_of_shared_requests_and_large_applications(spark, data_root, monkeypatch, large_group):
+    monkeypatch.setattr(features, "LARGE_GROUP", large_group)
+    offers = features._offers(spark, os.path.join(data_root, "sf0.001"))
+    # Made up for this test: a third of the applications share their requests with others.
+    shared = F.when(F.col("app_id") % 3 == 0, F.col("app_id") % 20).otherwise(F.col("request_id"))
+    given = offers.withColumn("request_id", shared).localCheckpoint()
+    monkeypatch.setattr(features, "_offers", lambda *_: given)
+    prepared = features.prepared_offers(spark, "")
+    expected = {r.feature: tuple(r)[1:] for r in screen(prepared, model_features(prepared)).collect()}
+    found = {r.feature: tuple(r)[1:] for r in features.screen_features(spark, "").collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[f] == pytest.approx(expected[f]) for f in found)
+
+
 def test_contributions_of_one_tree(spark):
     # The root splits x at 10; its right child splits y at 5, and no background row goes right there.
     nodes = [("m", 0, 0, "x", 10.0, True, 1, 2, None), ("m", 0, 1, None, None, None, None, None, 1.0),
