@@ -116,6 +116,21 @@ def test_trees_do_not_depend_on_how_rows_are_spread(spark, scratch_dir):
     _same_trees(fits[0], fits[2])
 
 
+def test_a_round_on_one_block_is_one_job(spark, scratch_dir):
+    offers = _lists(spark)
+    edges = fit_bins(offers, ["amount", "variant_no", "kind"])
+    context = spark.sparkContext
+
+    def jobs(rounds: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", f"{scratch_dir}/{rounds}")
+        preset = LEAF_CAPPED.with_(rounds=rounds, max_depth=4, patience=None)
+        assert LambdaMART(preset, edges.features).fit(offers, offers, f"{scratch_dir}/{rounds}", edges).rounds_run == rounds
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"{scratch_dir}/{rounds}"))
+
+    assert jobs(6) - jobs(2) == 4
+
+
 def test_one_split_separates_unordered_codes(spark, scratch_dir):
     offers = _lists(spark)
     preset = LEAF_CAPPED.with_(rounds=1, max_depth=1, patience=None, column_share=1.0, row_share=1.0)
