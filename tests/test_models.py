@@ -10,7 +10,7 @@ import pytest
 from peerrank.config import CATEGORY_COLUMNS, DEPTHWISE, LEAF_CAPPED
 from peerrank.models.binning import fit_bins
 from peerrank.models.booster import LambdaMART
-from peerrank.models.growth import UNIT, best_splits
+from peerrank.models.growth import ROUTED_ROWS, UNIT, BinTree, best_splits
 from peerrank.models.trees import TreeEnsemble
 from peerrank.operators import ndcg, splits
 from peerrank.plans import metrics, submissions, training
@@ -131,6 +131,41 @@ def test_a_round_on_one_block_is_one_job(spark, scratch_dir):
     assert jobs(6) - jobs(2) == 4
 
 
+def test_one_task_grows_a_tree_on_several_blocks(spark, scratch_dir):
+    offers = _lists(spark)
+    edges = fit_bins(offers, ["amount", "variant_no", "kind"])
+    context = spark.sparkContext
+
+    def jobs(rounds: int) -> int:
+        group = f"{scratch_dir}/several-{rounds}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        preset = LEAF_CAPPED.with_(rounds=rounds, max_depth=4, patience=None)
+        # 2000 rows in five blocks or a few more.
+        LambdaMART(preset, edges.features, block_rows=400).fit(offers, offers.limit(0), group, edges)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(5) - jobs(2) == 3
+
+
+def test_rows_reach_the_same_leaf_step_by_step():
+    rng = np.random.default_rng(3)
+    tree, nodes, n_rows = BinTree.root(5), np.zeros(1, dtype=np.int64), ROUTED_ROWS + 10
+    bins = rng.integers(0, 5, (3, n_rows)).astype(np.uint8)
+    at = None
+    for _ in range(4):
+        left, right = tree.split(nodes, rng.integers(0, 3, len(nodes)), rng.random((len(nodes), 5)) < 0.5, np.ones(len(nodes)))
+        nodes = np.concatenate([left, right[:1]])
+        at = tree.route(bins, at, 1)
+    expected = np.zeros(n_rows, dtype=np.int64)
+    for row in range(n_rows):
+        while tree.feature[expected[row]] >= 0:
+            node = expected[row]
+            side = tree.left if tree.goes_left[node, bins[tree.feature[node], row]] else tree.right
+            expected[row] = side[node]
+    assert (at == expected).all() and (tree.route(bins) == expected).all()
+
+
 def test_one_split_separates_unordered_codes(spark, scratch_dir):
     offers = _lists(spark)
     preset = LEAF_CAPPED.with_(rounds=1, max_depth=1, patience=None, column_share=1.0, row_share=1.0)
